@@ -1,0 +1,19 @@
+"""Joins to reference tables (vocabularies, code weights, area indices).
+
+A reference table is broadcast only after its size has been checked at run time; above the
+bound the join is left to the planner (sort-merge or adaptive re-planning), so a lookup that
+unexpectedly grows with the data never floods executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
