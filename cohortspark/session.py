@@ -55,8 +55,6 @@ def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
     spark = df.sparkSession
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        ckpt = spark.conf.get("spark.checkpoint.dir", None)
-        if not ckpt:
-            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        ckpt = spark.conf.get("spark.checkpoint.dir", None) or output_path(spark, "_checkpoints")
         sc.setCheckpointDir(ckpt)
     return df.checkpoint(eager=eager)
