@@ -9,11 +9,17 @@ the scanned data, so they are off the hot path.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
+
+# Ship these functions to Python workers by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EPS = 1e-15
 _FPMIN = 1e-300
@@ -197,6 +203,13 @@ def kolmogorov_sf(x: float) -> float:
     return min(1.0, max(0.0, 2 * s))
 
 
+def hypergeom_logpmf(k: float, r1: float, c1: float, n: float) -> float:
+    """log P(X = k) for the first cell of a 2×2 table with row total r1, column total c1, size n."""
+    lg = math.lgamma
+    return (lg(r1 + 1) - lg(k + 1) - lg(r1 - k + 1) + lg(n - r1 + 1) - lg(c1 - k + 1) - lg(n - r1 - c1 + k + 1)
+            - lg(n + 1) + lg(c1 + 1) + lg(n - c1 + 1))
+
+
 def _nan_guard(fn):
     def g(*args):
         if any(a is None or (isinstance(a, float) and math.isnan(a)) for a in args):
@@ -216,15 +229,16 @@ def _vec(fn):
     return run
 
 
-_chi2_sf_udf = pandas_udf(_vec(chi2_sf), "double")
-_norm_sf_udf = pandas_udf(_vec(norm_sf), "double")
-_norm_cdf_udf = pandas_udf(_vec(norm_cdf), "double")
-_norm_ppf_udf = pandas_udf(_vec(norm_ppf), "double")
-_t_two_udf = pandas_udf(_vec(t_two_sided), "double")
-_t_sf_udf = pandas_udf(_vec(t_sf), "double")
-_t_ppf_udf = pandas_udf(_vec(t_ppf), "double")
-_f_sf_udf = pandas_udf(_vec(f_sf), "double")
-_ks_sf_udf = pandas_udf(_vec(kolmogorov_sf), "double")
+_chi2_sf_udf = pandas_udf(_vec(chi2_sf), DoubleType())
+_norm_sf_udf = pandas_udf(_vec(norm_sf), DoubleType())
+_norm_cdf_udf = pandas_udf(_vec(norm_cdf), DoubleType())
+_norm_ppf_udf = pandas_udf(_vec(norm_ppf), DoubleType())
+_t_two_udf = pandas_udf(_vec(t_two_sided), DoubleType())
+_t_sf_udf = pandas_udf(_vec(t_sf), DoubleType())
+_t_ppf_udf = pandas_udf(_vec(t_ppf), DoubleType())
+_f_sf_udf = pandas_udf(_vec(f_sf), DoubleType())
+_ks_sf_udf = pandas_udf(_vec(kolmogorov_sf), DoubleType())
+_hyper_udf = pandas_udf(_vec(hypergeom_logpmf), DoubleType())
 
 
 def _d(c) -> Column:
@@ -272,6 +286,10 @@ def kolmogorov_sf_col(x) -> Column:
     return _ks_sf_udf(_d(x))
 
 
+def hypergeom_logpmf_col(k, r1, c1, n) -> Column:
+    return _hyper_udf(_d(k), _d(r1), _d(c1), _d(n))
+
+
 def norm_pdf_col(x) -> Column:
     """Standard normal density as a native expression."""
     x = _d(x)
