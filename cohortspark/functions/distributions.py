@@ -31,7 +31,7 @@ def norm_cdf(x: float) -> float:
 
 
 def norm_sf(x: float) -> float:
-    return 0.5 * math.erfc(x / math.sqrt(2.0))
+    return 0.5 * math.erfc(float(x) / math.sqrt(2.0))
 
 
 def norm_pdf(x: float) -> float:
@@ -156,17 +156,19 @@ def beta_i(a: float, b: float, x: float) -> float:
 
 
 def chi2_sf(x: float, df: float) -> float:
-    return gamma_q(df / 2.0, x / 2.0)
+    return float(gamma_q(float(df) / 2.0, float(x) / 2.0))
 
 
 def t_sf(t: float, df: float) -> float:
     """Upper tail P(T > t)."""
+    t, df = float(t), float(df)
     p_two = beta_i(df / 2.0, 0.5, df / (df + t * t))
     return p_two / 2 if t > 0 else 1 - p_two / 2
 
 
 def t_two_sided(t: float, df: float) -> float:
-    return beta_i(df / 2.0, 0.5, df / (df + t * t))
+    t, df = float(t), float(df)
+    return float(beta_i(df / 2.0, 0.5, df / (df + t * t)))
 
 
 def t_ppf(p: float, df: float) -> float:
@@ -182,6 +184,7 @@ def t_ppf(p: float, df: float) -> float:
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
+    f, d1, d2 = float(f), float(d1), float(d2)
     if f <= 0:
         return 1.0
     return beta_i(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))

@@ -18,10 +18,13 @@ DEFAULT_BUCKETS = 64
 
 
 def prefix_sums(counts: DataFrame, order: str, weights: Sequence[str], by: Sequence[str] = (),
-                n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                n_buckets: int | None = None) -> DataFrame:
     """For each row of ``counts`` (one row per distinct (by, order) value) add ``<w>_before``: the sum
-    of ``w`` over rows of the same ``by`` group with a smaller ``order`` value, and ``<w>_total``."""
+    of ``w`` over rows of the same ``by`` group with a smaller ``order`` value, and ``<w>_total``.
+    ``n_buckets`` defaults to the session's shuffle partitions, capped at ``DEFAULT_BUCKETS``."""
     by = list(by)
+    if n_buckets is None:
+        n_buckets = min(DEFAULT_BUCKETS, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "64")))
     rp = counts.repartitionByRange(n_buckets, *[F.col(c) for c in by], F.col(order)) \
         .withColumn("_bucket", F.spark_partition_id())
     tot = rp.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
