@@ -87,3 +87,19 @@ def dominance_counts(cells: DataFrame, x: str, y: str, weight_a: str, weight_b:
     w_after = Window.partitionBy(*by, "_b", "_p").orderBy(F.desc(x)).rowsBetween(Window.unboundedPreceding, -1)
     g = g.withColumn("_b_after", F.coalesce(F.sum("_bb").over(w_after), F.lit(0)))
     return g.groupBy(*by).agg(F.sum(F.col("_a") * F.col("_b_after")).alias("pairs"))
+
+
+def prefix_last(rows: DataFrame, order: str, value: str, out: str, n_buckets: int | None = None) -> DataFrame:
+    """Add ``out``: the last non-null ``value`` at or before each row in ``order`` (a global as-of
+    scan). Runs per range bucket; each bucket's carry-in comes from a table of bucket tails (one row
+    per bucket), so no single task sees all rows."""
+    if n_buckets is None:
+        n_buckets = min(DEFAULT_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "64")))
+    rp = rows.repartitionByRange(n_buckets, F.col(order)).withColumn("_bucket", F.spark_partition_id())
+    tails = rp.groupBy("_bucket").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_tail"))
+    wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select("_bucket", F.last("_tail", ignorenulls=True).over(wb).alias("_carry"))
+    wi = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rp.withColumn("_loc", F.last(value, ignorenulls=True).over(wi))
+    j = local.join(F.broadcast(carry), "_bucket")
+    return j.withColumn(out, F.coalesce("_loc", "_carry")).drop("_bucket", "_loc", "_carry")
