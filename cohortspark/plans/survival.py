@@ -170,3 +170,19 @@ def weighted_effect(df: DataFrame, weight: str, cluster: str) -> tuple[float, fl
     fit = V.fit_cox(df, "time", "status", ["treat"], weight=weight)
     cov = V.robust_cox_se(df, fit, "time", "status", ["treat"], weight, cluster)
     return float(fit.coef[0]), float(math.sqrt(cov[0, 0]))
+
+
+def aft_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential, Weibull, log-logistic and log-normal AFT models of survival on riluzole use,
+    one row per (distribution, term) with the model's log-likelihood and AIC."""
+    from cohortspark.operators.aft import DISTRIBUTIONS, fit_aft
+    s = survival_data(Cdm(spark, data_dir)).withColumnRenamed("grp", "group").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = []
+    for dist in DISTRIBUTIONS:
+        fit = fit_aft(s, "time", "status", ["group"], dist)
+        se = np.sqrt(np.diag(fit.cov))
+        for i, term in enumerate(fit.terms):
+            rows.append((dist, term, float(fit.coef[i]), float(se[i]), fit.loglik, float(fit.aic)))
+        if dist == "exponential":
+            rows.append((dist, "log_scale", None, None, fit.loglik, float(fit.aic)))
+    return spark.createDataFrame(rows, "dist string, term string, estimate double, se double, loglik double, aic double")

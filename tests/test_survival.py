@@ -72,3 +72,15 @@ def test_concordance_matches_pairs(spark, sf001):
                 tied += ri == rj
     got = P.concordance(lp, "time", "status", "lp").first()
     assert (got["concordant"], got["discordant"], got["tied_risk"]) == (conc, disc, tied)
+
+
+def test_aft_exponential_and_weibull(spark):
+    from cohortspark.operators.aft import fit_aft
+    d = leukaemia(spark)
+    fit = fit_aft(d, "time", "status", ["control"], "exponential")
+    assert fit.coef[0] == pytest.approx(3.6861, abs=1e-4)
+    assert fit.coef[1] == pytest.approx(-1.5266, abs=1e-4)
+    for dist in ("weibull", "loglogistic", "lognormal"):
+        f = fit_aft(d, "time", "status", ["control"], dist)
+        assert f.converged and f.coef[1] < 0
+        assert f.loglik >= fit.loglik - 1e-6 or dist != "weibull"
