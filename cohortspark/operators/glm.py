@@ -248,8 +248,9 @@ def _pass(data: DataFrame, y: str, xcols: dict[str, list[str]], intercept: dict[
 
 
 def fit_glms(df: DataFrame, y: str, specs: Sequence[GlmSpec], family: str = "gaussian", max_iter: int = 25,
-             tol: float = 1e-8, weight: str | None = None) -> dict[str, GlmFit]:
-    """Fit every spec by IRLS; all models share each pass over ``df``."""
+             tol: float = 1e-8, weight: str | None = None, null_deviance: bool = True) -> dict[str, GlmFit]:
+    """Fit every spec by IRLS; all models share each pass over ``df``. A Gaussian model is solved
+    exactly by its first pass; one more pass evaluates its deviance."""
     specs = list(specs)
     cols = sorted({c for s in specs for c in s.xs} | {y} | ({weight} if weight else set()))
     flags = {s.name: f"_keep{i}" for i, s in enumerate(specs)}
@@ -282,7 +283,10 @@ def fit_glms(df: DataFrame, y: str, specs: Sequence[GlmSpec], family: str = "gau
                 continue
             st["dev"] = r["dev"]
             st["it"] += 1
-    null = _null_deviances(data, F.col(y), F.col(weight) if weight else F.lit(1.0), specs, family, flags)
+            if family == "gaussian" and st["it"] >= 2:
+                st["done"] = st["conv"] = True
+    null = _null_deviances(data, F.col(y), F.col(weight) if weight else F.lit(1.0), specs, family, flags) \
+        if null_deviance else {s.name: float("nan") for s in specs}
     fits = {}
     for name, s in by_name.items():
         st, lt = state[name], last[name]

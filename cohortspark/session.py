@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
+    # Iterative jobs run many small executions; keep the driver's per-execution history short.
+    conf["spark.sql.ui.retainedExecutions"] = "50"
+    conf["spark.ui.retainedJobs"] = "100"
+    conf["spark.ui.retainedStages"] = "100"
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
