@@ -145,7 +145,8 @@ def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
         return [c for t in sorted(terms) for c in scope[t]]
 
     def aics(models: dict[str, frozenset]) -> dict[str, float]:
-        fits = G.fit_glms(m, "died", [G.GlmSpec(k, cols(v)) for k, v in models.items()], "binomial")
+        fits = G.fit_glms(m, "died", [G.GlmSpec(k, cols(v)) for k, v in models.items()], "binomial",
+                          null_deviance=False)
         return {k: fits[k].deviance + 2 * fits[k].p for k in models}
 
     out = []
