@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.session import checkpoint
+
 DEFAULT_BUCKETS = 64
 
 
@@ -25,8 +27,10 @@ def prefix_sums(counts: DataFrame, order: str, weights: Sequence[str], by: Seque
     by = list(by)
     if n_buckets is None:
         n_buckets = min(DEFAULT_BUCKETS, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "64")))
-    rp = counts.repartitionByRange(n_buckets, *[F.col(c) for c in by], F.col(order)) \
-        .withColumn("_bucket", F.spark_partition_id())
+    # Range bounds come from sampling, so the bucket assignment is materialised once (a reliable
+    # checkpoint) and both the bucket totals and the local running sums read the same buckets.
+    rp = checkpoint(counts.repartitionByRange(n_buckets, *[F.col(c) for c in by], F.col(order))
+                    .withColumn("_bucket", F.spark_partition_id()))
     tot = rp.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_bt_{w}") for w in weights])
     wb = Window.partitionBy(*by).orderBy("_bucket")
     wall = Window.partitionBy(*by)
@@ -95,7 +99,7 @@ def prefix_last(rows: DataFrame, order: str, value: str, out: str, n_buckets: in
     per bucket), so no single task sees all rows."""
     if n_buckets is None:
         n_buckets = min(DEFAULT_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "64")))
-    rp = rows.repartitionByRange(n_buckets, F.col(order)).withColumn("_bucket", F.spark_partition_id())
+    rp = checkpoint(rows.repartitionByRange(n_buckets, F.col(order)).withColumn("_bucket", F.spark_partition_id()))
     tails = rp.groupBy("_bucket").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_tail"))
     wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = tails.select("_bucket", F.last("_tail", ignorenulls=True).over(wb).alias("_carry"))
