@@ -126,7 +126,7 @@ def _ascent_step(g: np.ndarray, h: np.ndarray) -> np.ndarray:
 
 def fit_aft(df: DataFrame, time: str, status: str, xs: list[str], dist: str, max_iter: int = 50,
             tol: float = 1e-10) -> AftFit:
-    data = df.select(time, status, *xs).filter(F.col(time) > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(time, status, *xs).filter(F.col(time) > 0).persist(StorageLevel.DISK_ONLY)
     if dist != "exponential":
         # The exponential fit (σ = 1) is a concave problem and a good start for the scale models.
         start = fit_aft(data, time, status, xs, "exponential", max_iter, tol)

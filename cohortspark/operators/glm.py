@@ -256,7 +256,7 @@ def fit_glms(df: DataFrame, y: str, specs: Sequence[GlmSpec], family: str = "gau
     flags = {s.name: f"_keep{i}" for i, s in enumerate(specs)}
     sel = [F.col(c).cast("double").alias(c) for c in cols] + \
         [F.coalesce(s.where if s.where is not None else F.lit(True), F.lit(False)).alias(flags[s.name]) for s in specs]
-    data = df.select(*sel).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(*sel).persist(StorageLevel.DISK_ONLY)
     beta: dict[str, np.ndarray | None] = {s.name: None for s in specs}
     state = {s.name: {"dev": None, "it": 0, "done": False, "conv": False} for s in specs}
     last: dict[str, dict] = {}

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +149,7 @@ def correlation_tests(df: DataFrame, x: str, y: str) -> DataFrame:
 def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:
     """Kendall's tau-b with the tie-corrected normal approximation. Pairs are counted on distinct
     (x, y) cells by bitwise dominance counting, never by enumerating row pairs."""
-    cells = df.groupBy(x, y).agg(F.count(F.lit(1)).alias("n")).persist()
+    cells = df.groupBy(x, y).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.DISK_ONLY)
     disc = R.dominance_counts(cells, x, y, "n", "n").first()["pairs"] or 0
     neg = cells.withColumn("_ny", -F.col(y))
     conc = R.dominance_counts(neg, x, "_ny", "n", "n").first()["pairs"] or 0

@@ -280,7 +280,7 @@ def fit_cox(df: DataFrame, time: str, status: str, xs: Sequence[str], weight: st
     xs = list(xs)
     p = len(xs)
     data = df.select(time, status, *xs, *([weight] if weight else []), *([interaction] if interaction else [])) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.DISK_ONLY)
     means = np.array(data.agg(*[F.avg(x) for x in xs]).first(), dtype=float) if p else np.zeros(0)
     q = p + (1 if interaction else 0)
     theta = np.zeros(q)

@@ -9,6 +9,7 @@ same results for DuckDB and are used by the tests.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -326,7 +327,7 @@ def als_riluzole_mortality_study(spark: SparkSession, data_dir: str) -> DataFram
     """The whole study as one analytic table: one row per cohort patient with demographics, exposure,
     outcome, horizon mortality, baseline BMI, comorbidity, function and support covariates."""
     cdm = Cdm(spark, data_dir)
-    cohort = _cohort(cdm).persist()
+    cohort = _cohort(cdm).persist(StorageLevel.DISK_ONLY)
     demo = C.attach_demographics(cohort, cdm.demographic, how="left") \
         .select("patid", "dx_cnt", "dx_date1", "sex", "race", "ethnicity", F.col("age_at_dx").alias("age_at_dx_date1"))
     expo = C.drug_exposure(cohort, cdm.prescribing)

@@ -129,7 +129,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    out = out.persist(StorageLevel.DISK_ONLY)
     gaps = out.groupBy("model").agg((F.max(F.when(F.col("split") == "train", F.col("auc")))
                                      - F.max(F.when(F.col("split") == "test", F.col("auc")))).alias("gap"))
     return out.join(gaps, "model").select("model", "split", "n", "auc", "gap")

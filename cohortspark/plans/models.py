@@ -30,7 +30,7 @@ def model_table(cdm: Cdm) -> DataFrame:
 def death_rows(cdm: Cdm) -> DataFrame:
     """Complete rows of the death model: died, age and sex F/M (flags are never missing)."""
     m = model_table(cdm)
-    return m.filter(F.col("age").isNotNull() & F.col("male").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    return m.filter(F.col("age").isNotNull() & F.col("male").isNotNull()).persist(StorageLevel.DISK_ONLY)
 
 
 def auc_of(df: DataFrame, label: str, score: str, by: list[str] | None = None) -> DataFrame:
@@ -117,7 +117,7 @@ def univariate_screen(spark: SparkSession, data_dir: str, alpha: float = 0.05) -
             present = present & F.col(c).isNotNull()
         specs.append(G.GlmSpec(name, cols))
         specs.append(G.GlmSpec(f"{name}__null", [], present))
-    fits = G.fit_glms(m.persist(StorageLevel.MEMORY_AND_DISK), "died", specs, "binomial")
+    fits = G.fit_glms(m.persist(StorageLevel.DISK_ONLY), "died", specs, "binomial")
     rows = []
     for name, cols in cands.items():
         f, f0 = fits[name], fits[f"{name}__null"]
@@ -137,7 +137,7 @@ def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     m = m.filter(F.col("age").isNotNull() & F.col("male").isNotNull() & F.col("race").isNotNull()
                  & F.col("mean_sbp").isNotNull() & F.col("bmi").isNotNull())
     levels = sorted_levels(m, "race")
-    m = one_hot(m, "race", levels, prefix="race").persist(StorageLevel.MEMORY_AND_DISK)
+    m = one_hot(m, "race", levels, prefix="race").persist(StorageLevel.DISK_ONLY)
     scope = {"age": ["age"], "sex": ["male"], "race": [f"race_{lv}" for lv in levels[1:]], "htn": ["htn"],
              "t2dm": ["t2dm"], "mean_sbp": ["mean_sbp"], "bmi": ["bmi"]}
 
@@ -211,7 +211,7 @@ def cross_validation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     """k-fold AUC of the logistic death model, folds from the patient id; all k training fits share
     each pass. Fold −1 is the AUC of the pooled out-of-fold scores."""
     rows = death_rows(Cdm(spark, data_dir)).withColumn("fold", F.pmod("patid", F.lit(k)).cast("int"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.DISK_ONLY)
     specs = [G.GlmSpec(f"f{i}", DEATH_TERMS, F.col("fold") != i) for i in range(k)]
     fits = G.fit_glms(rows.select("fold", "died", *DEATH_TERMS), "died", specs, "binomial")
     score = F.lit(None).cast("double")
@@ -225,7 +225,7 @@ def cross_validation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 def regression_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing BMI with its least-squares prediction from age, systolic pressure, sex and flags."""
-    m = model_table(Cdm(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    m = model_table(Cdm(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     xs = ["age", "mean_sbp", "male", "htn", "t2dm"]
     fit = G.fit_glm(m, "bmi", xs, "gaussian")
     can = F.col("age").isNotNull() & F.col("mean_sbp").isNotNull() & F.col("male").isNotNull()

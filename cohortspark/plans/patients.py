@@ -8,6 +8,7 @@ the person table without re-shuffling them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -348,7 +349,7 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing BMI with the median of the patient's sex, else the overall median."""
-    pat = patient_table(Cdm(spark, data_dir)).select("patid", "sex", "bmi").persist()
+    pat = patient_table(Cdm(spark, data_dir)).select("patid", "sex", "bmi").persist(StorageLevel.DISK_ONLY)
     overall = Q.scalar_stats(pat, F.median("bmi").alias("m"))["m"]
     sm = pat.groupBy("sex").agg(F.median("bmi").alias("_sm"))
     j = Q.join_null_safe(pat, sm, ["sex"], "left")
@@ -400,7 +401,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised and min-max scaled systolic pressure and BMI, and log BMI."""
-    pat = patient_table(Cdm(spark, data_dir)).select("patid", "mean_sbp", "bmi").persist()
+    pat = patient_table(Cdm(spark, data_dir)).select("patid", "mean_sbp", "bmi").persist(StorageLevel.DISK_ONLY)
     s = Q.scalar_stats(pat, *[f(c).alias(f"{n}_{c}") for c in ("mean_sbp", "bmi")
                               for n, f in (("m", F.avg), ("sd", F.stddev_samp), ("lo", F.min), ("hi", F.max))])
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -182,7 +183,7 @@ def loess_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlation of systolic and diastolic pressure."""
-    v = _vital_bp(Cdm(spark, data_dir)).persist()
+    v = _vital_bp(Cdm(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     n, rho = H.spearman_rho(v, "systolic", "diastolic")
     r = v.agg(F.corr("systolic", "diastolic")).first()[0]
     return spark.createDataFrame([(n, r, rho)], "n long, pearson double, spearman double")
@@ -208,7 +209,7 @@ def fisher_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cramers_v(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phi for sex × death and Cramér's V for race × death."""
-    pat = patient_table(Cdm(spark, data_dir)).persist()
+    pat = patient_table(Cdm(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     n1, x1, _, _ = H.association_strength(pat.filter(F.col("sex").isin(*SEXES)), "sex", "died")
     n2, x2, r, c = H.association_strength(pat.select(F.coalesce("race", F.lit("missing")).alias("race"), "died"),
                                           "race", "died")
@@ -233,7 +234,7 @@ def kruskal_wallis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman correlation tests of systolic against diastolic pressure."""
-    return H.correlation_tests(_vital_bp(Cdm(spark, data_dir)).persist(), "systolic", "diastolic")
+    return H.correlation_tests(_vital_bp(Cdm(spark, data_dir)).persist(StorageLevel.DISK_ONLY), "systolic", "diastolic")
 
 
 def kendall_tau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +249,7 @@ def ks_two_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline characteristics by hypertension status with chi-square and ANOVA p-values."""
-    pat = patient_table(Cdm(spark, data_dir)).persist()
+    pat = patient_table(Cdm(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     rows = []
     sizes = {r["htn"]: r["n"] for r in pat.groupBy("htn").agg(F.count(F.lit(1)).alias("n")).collect()}
     for var in ("sex", "race"):

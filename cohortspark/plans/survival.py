@@ -54,14 +54,14 @@ def kaplan_meier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_at_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival probability and number at risk at one to five years by riluzole use."""
-    s = survival_data(Cdm(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    s = survival_data(Cdm(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     km = V.km_curve(s, "time", "status", ["grp"])
     return V.survival_at(km, s, "time", ["grp"], YEARS)
 
 
 def median_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median survival and its interval per riluzole group."""
-    s = survival_data(Cdm(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    s = survival_data(Cdm(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     km = V.km_curve(s, "time", "status", ["grp"])
     return V.median_survival(km, s, "status", ["grp"])
 
@@ -78,7 +78,7 @@ def logrank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit(cdm: Cdm) -> tuple[DataFrame, V.CoxFit]:
-    d = cox_data(cdm).persist(StorageLevel.MEMORY_AND_DISK)
+    d = cox_data(cdm).persist(StorageLevel.DISK_ONLY)
     return d, V.fit_cox(d, "time", "status", COX_TERMS)
 
 
@@ -94,7 +94,7 @@ def concordance(df: DataFrame, time: str, status: str, risk: str) -> DataFrame:
     Pairs are counted on (time, risk) cells by dominance counting."""
     cells = df.groupBy(time, risk).agg(F.count(F.lit(1)).alias("n"),
                                        F.sum(F.col(status).cast("long")).alias("ev"),
-                                       F.sum((1 - F.col(status)).cast("long")).alias("cen")).persist()
+                                       F.sum((1 - F.col(status)).cast("long")).alias("cen")).persist(StorageLevel.DISK_ONLY)
     conc = R.dominance_counts(cells, time, risk, "ev", "n").first()["pairs"] or 0
     neg = cells.withColumn("_nr", -F.col(risk))
     disc = R.dominance_counts(neg, time, "_nr", "ev", "n").first()["pairs"] or 0
@@ -160,7 +160,7 @@ def ph_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def cox_time_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox model with riluzole × log(time), the product evaluated at each event time for every
     subject in the risk set (not at the subject's own final time)."""
-    d = cox_data(Cdm(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    d = cox_data(Cdm(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
     fit = V.fit_cox(d, "time", "status", COX_TERMS, interaction="treat")
     return fit.tidy(spark)
 
@@ -176,7 +176,7 @@ def aft_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential, Weibull, log-logistic and log-normal AFT models of survival on riluzole use,
     one row per (distribution, term) with the model's log-likelihood and AIC."""
     from cohortspark.operators.aft import DISTRIBUTIONS, fit_aft
-    s = survival_data(Cdm(spark, data_dir)).withColumnRenamed("grp", "group").persist(StorageLevel.MEMORY_AND_DISK)
+    s = survival_data(Cdm(spark, data_dir)).withColumnRenamed("grp", "group").persist(StorageLevel.DISK_ONLY)
     rows = []
     for dist in DISTRIBUTIONS:
         fit = fit_aft(s, "time", "status", ["group"], dist)

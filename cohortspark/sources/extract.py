@@ -46,7 +46,7 @@ def quarantine_reasons(df: DataFrame, table: str, min_date: str = MIN_DATE, max_
 def load_table(spark: SparkSession, raw_dir: str, table: str, out_dir: str) -> DataFrame:
     """Validate one table, write its kept rows and quarantined rows, return its one-row count summary."""
     df = _nan_to_null(read_table(spark, raw_dir, table))
-    tagged = df.withColumn("_reasons", quarantine_reasons(df, table)).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = df.withColumn("_reasons", quarantine_reasons(df, table)).persist(StorageLevel.DISK_ONLY)
     bad = tagged.filter(F.size("_reasons") > 0)
     good = tagged.filter(F.size("_reasons") == 0).drop("_reasons")
     kept = good.dropDuplicates() if table in DEDUPLICATE else good
