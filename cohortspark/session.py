@@ -7,6 +7,7 @@ The library never creates a session on its own inside an operator; callers pass
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,14 +52,19 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's ``spark.checkpoint.dir``.
+    """Cut lineage by writing ``df`` as Parquet under the cluster's ``spark.checkpoint.dir`` and
+    reading it back.
 
-    Iterative jobs (chained imputation) call this between iterations so that a lost executor
-    recomputes from the last checkpoint instead of from the first scan.
+    Iterative jobs (matching, chained imputation, bucketed scans) call this between stages so that a
+    lost executor recomputes from the last written stage instead of from the first scan. Reading the
+    files back also resets size statistics to the real file sizes; a plain RDD checkpoint keeps the
+    estimate of the plan it replaced, which compounds over many rounds.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        ckpt = spark.conf.get("spark.checkpoint.dir", None) or output_path(spark, "_checkpoints")
-        sc.setCheckpointDir(ckpt)
-    return df.checkpoint(eager=eager)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() \
+        or output_path(spark, "_checkpoints")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    path = os.path.join(base, f"stage-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
