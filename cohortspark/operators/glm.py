@@ -248,7 +248,8 @@ def _pass(data: DataFrame, y: str, xcols: dict[str, list[str]], intercept: dict[
 
 
 def fit_glms(df: DataFrame, y: str, specs: Sequence[GlmSpec], family: str = "gaussian", max_iter: int = 25,
-             tol: float = 1e-8, weight: str | None = None, null_deviance: bool = True) -> dict[str, GlmFit]:
+             tol: float = 1e-8, weight: str | None = None, null_deviance: bool = True,
+             cache: bool = True) -> dict[str, GlmFit]:
     """Fit every spec by IRLS; all models share each pass over ``df``. A Gaussian model is solved
     exactly by its first pass; one more pass evaluates its deviance."""
     specs = list(specs)
@@ -256,7 +257,9 @@ def fit_glms(df: DataFrame, y: str, specs: Sequence[GlmSpec], family: str = "gau
     flags = {s.name: f"_keep{i}" for i, s in enumerate(specs)}
     sel = [F.col(c).cast("double").alias(c) for c in cols] + \
         [F.coalesce(s.where if s.where is not None else F.lit(True), F.lit(False)).alias(flags[s.name]) for s in specs]
-    data = df.select(*sel).persist(StorageLevel.DISK_ONLY)
+    data = df.select(*sel)
+    if cache:
+        data = data.persist(StorageLevel.DISK_ONLY)
     beta: dict[str, np.ndarray | None] = {s.name: None for s in specs}
     state = {s.name: {"dev": None, "it": 0, "done": False, "conv": False} for s in specs}
     last: dict[str, dict] = {}
@@ -297,7 +300,8 @@ def fit_glms(df: DataFrame, y: str, specs: Sequence[GlmSpec], family: str = "gau
             warnings.warn(f"logistic model {name}: {'separation' if sep else 'no convergence'}")
         fits[name] = GlmFit(s, family, np.asarray(b, dtype=float), lt["m"], n, float(lt["dev"]), null[name],
                             float(lt["pear"]), _loglik(family, float(lt["dev"]), n, lt), st["it"], st["conv"], sep)
-    data.unpersist()
+    if cache:
+        data.unpersist()
     return fits
 
 
