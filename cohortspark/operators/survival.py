@@ -61,8 +61,10 @@ def survival_at(km: DataFrame, data: DataFrame, time: str, by: Sequence[str], ti
     j = g.join(km.select(*by, F.col("time").alias("_kt"), "surv"), by, "left").filter(
         F.col("_kt").isNull() | (F.col("_kt") <= F.col("t")))
     last = j.groupBy(*by, "t").agg(F.max_by("surv", "_kt").alias("surv"))
-    risk = g.join(data.select(*by, F.col(time).alias("_dt")), by).groupBy(*by, "t") \
-        .agg(F.sum(F.when(F.col("_dt") >= F.col("t"), 1).otherwise(0)).cast("long").alias("n_risk"))
+    # At-risk counts from per-day counts (bounded by distinct days), not from subject rows.
+    counts = data.groupBy(*by, F.col(time).alias("_dt")).agg(F.count(F.lit(1)).alias("_n"))
+    risk = g.join(counts, by).groupBy(*by, "t") \
+        .agg(F.sum(F.when(F.col("_dt") >= F.col("t"), F.col("_n")).otherwise(0)).cast("long").alias("n_risk"))
     out = risk.join(last, [*by, "t"], "left")
     return out.select(*by, "t", "n_risk", F.coalesce("surv", F.lit(1.0)).alias("surv"))
 

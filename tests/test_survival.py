@@ -84,3 +84,13 @@ def test_aft_exponential_and_weibull(spark):
         f = fit_aft(d, "time", "status", ["control"], dist)
         assert f.converged and f.coef[1] < 0
         assert f.loglik >= fit.loglik - 1e-6 or dist != "weibull"
+
+
+def test_survival_at_grid(spark):
+    d = leukaemia(spark)
+    km = V.km_curve(d, "time", "status", ["grp"])
+    got = {(r["grp"], r["t"]): r for r in V.survival_at(km, d, "time", ["grp"], [5, 10, 40]).collect()}
+    assert got[(1, 10)]["n_risk"] == 15
+    assert got[(1, 10)]["surv"] == pytest.approx(0.7529, abs=1e-4)
+    assert got[(1, 5)]["surv"] == 1.0 and got[(1, 5)]["n_risk"] == 21
+    assert got[(1, 40)]["n_risk"] == 0
