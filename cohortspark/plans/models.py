@@ -146,7 +146,7 @@ def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def aics(models: dict[str, frozenset]) -> dict[str, float]:
         fits = G.fit_glms(m, "died", [G.GlmSpec(k, cols(v)) for k, v in models.items()], "binomial",
-                          null_deviance=False)
+                          null_deviance=False, cache=False)
         return {k: fits[k].deviance + 2 * fits[k].p for k in models}
 
     out = []
