@@ -121,7 +121,7 @@ def flags_from_codes(cohort: DataFrame, sources: Sequence[tuple[DataFrame, str,
         code = clean_code(code_col)
         tag = F.lit(None).cast("string")
         for flag, codes in mapping.items():
-            tag = F.when(code.isin(list(codes)), F.lit(flag)).otherwise(tag) if tag is not None else tag
+            tag = F.when(code.isin(list(codes)), F.lit(flag)).otherwise(tag)
             if flag not in flag_names:
                 flag_names.append(flag)
         ev = events.select("patid", F.col(date_col).alias("_d"), tag.alias("_flag")).filter(F.col("_flag").isNotNull())
