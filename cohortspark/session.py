@@ -6,7 +6,7 @@ The library never creates a session on its own inside an operator; callers pass
 
 from __future__ import annotations
 
-import os
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,31 +40,56 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared location for tables and exports: the session's warehouse directory."""
-    path = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    """Shared location for tables and exports: the session's warehouse directory, scheme included."""
+    return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    return os.path.join(output_root(spark), *parts)
+    return "/".join((output_root(spark), *parts))
+
+
+def stage_folder(spark: SparkSession) -> str:
+    """A new folder name for intermediate data in the folder that all executors share: the one in
+    ``spark.checkpoint.dir``, else the session's checkpoint folder, else the warehouse."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() \
+        or output_path(spark, "_stages")
+    path = f"{base.rstrip('/')}/stage-{uuid.uuid4().hex}"
+    if not _stages:
+        atexit.register(_drop_at_exit)
+    _stages[path] = spark
+    return path
 
 
-def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut lineage by writing ``df`` as Parquet under the cluster's ``spark.checkpoint.dir`` and
-    reading it back.
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet into a new ``stage_folder`` and reading it back.
 
     Iterative jobs (matching, chained imputation, bucketed scans) call this between stages so that a
     lost executor recomputes from the last written stage instead of from the first scan. Reading the
     files back also resets size statistics to the real file sizes; a plain RDD checkpoint keeps the
-    estimate of the plan it replaced, which compounds over many rounds.
+    estimate of the plan it replaced, which compounds over many rounds. The folder goes when the
+    program ends, or earlier through ``drop_stages``.
     """
-    spark = df.sparkSession
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() \
-        or output_path(spark, "_checkpoints")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, f"stage-{uuid.uuid4().hex}")
+    path = stage_folder(df.sparkSession)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is given, so that a table without rows or columns of its own files reads back too.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_stages: dict[str, SparkSession] = {}
+
+
+def drop_stages(*frames: DataFrame) -> None:
+    """Delete the stages behind ``frames``; without frames, all that this program has written."""
+    wanted = {path for df in frames for f in df.inputFiles() for path in _stages if path.split("/")[-1] in f}
+    for path in list(wanted if frames else _stages):
+        spark = _stages.pop(path)
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _drop_at_exit() -> None:
+    try:
+        drop_stages()
+    except Exception:  # the session has been stopped: its own clean-up decides about the folder
+        pass
