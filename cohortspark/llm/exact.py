@@ -41,6 +41,8 @@ def seen_digests(entries: DataFrame) -> DataFrame:
     entries.write.parquet(source)
     session = spark.newSession()  # the state store is chosen for this stream only
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Else every partition's store reserves several megabytes of disk, however little it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     stream = session.readStream.schema(entries.schema).parquet(source)
     seen = stream.groupBy("digest").agg(F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("n"))
