@@ -38,9 +38,9 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
 
 
 def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2,
-                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                     doc_id: str = "doc_id", text: str = "text", id_bytes: int = 4) -> DataFrame:
     """(doc_id, piece, start, length, ids) with the tokens of every row of ``docs`` and an end token, ids
-    as little-endian unsigned 32-bit numbers. A document longer than ``capacity`` is cut into full pieces,
+    as little-endian unsigned numbers of ``id_bytes`` bytes: 4, or 2 to halve what is stored and moved. A document longer than ``capacity`` is cut into full pieces,
     except the first, which takes what is left over. Null text is empty: a piece with the end token alone."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
@@ -49,11 +49,11 @@ def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end
         encode = encoder(ranks_file)
         for d, t in zip(doc_ids, texts):
             ids = np.append(encode.encode_to_numpy(t or "", allowed_special="all"), np.uint32(end_id))
-            data = ids.astype("<u4").tobytes()
+            data = ids.astype(f"<u{id_bytes}").tobytes()
             start = 0
             end = (len(ids) - 1) % capacity + 1
             while start < len(ids):
-                for name, value in zip(out, (d, len(out["piece"]), start, end - start, data[4 * start:4 * end])):
+                for name, value in zip(out, (d, len(out["piece"]), start, end - start, data[id_bytes * start:id_bytes * end])):
                     out[name].append(value)
                 start, end = end, end + capacity
         firsts = [i for i, s in enumerate(out["start"]) if s == 0]
@@ -109,11 +109,10 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
     """One row per sequence: sequence_id, n_tokens, doc_ids and the token ids in order. Both tables name a piece by
     ``row``, as document ids may repeat."""
-    rows = pieces.select("row", "doc_id", "ids").join(placed.select("row", "sequence_id", "offset"), "row")
-    parts = rows.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
+    rows = pieces.select("row", "doc_id", "ids").join(placed.select("row", "sequence_id", "offset", "length"), "row")
+    parts = rows.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
     ids = F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, p["ids"]))
-    return parts.select("sequence_id", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"),
-                        F.col("parts.doc_id").alias("doc_ids"), ids.alias("ids"))
+    return parts.select("sequence_id", "n_tokens", F.col("parts.doc_id").alias("doc_ids"), ids.alias("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

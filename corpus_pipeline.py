@@ -42,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sequences of at most 1024 token ids, with the documents that each holds."""
-    pieces = checkpoint(packing.tokenised_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken"))
+    """Sequences of at most 1024 token ids, of 16 bits each, with the documents that each holds."""
+    pieces = checkpoint(packing.tokenised_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken"), id_bytes=2)
                         .withColumn("row", F.monotonically_increasing_id()))
     return packing.sequences(pieces, packing.pack(pieces.select("row", "doc_id", "piece", "length")))
 
