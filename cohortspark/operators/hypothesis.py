@@ -155,14 +155,15 @@ def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:
     conc = R.dominance_counts(neg, x, "_ny", "n", "n").first()["pairs"] or 0
 
     def tie_sums(col):
-        t = cells.groupBy(col).agg(F.sum("n").alias("t"))
+        # Cubes of a tie's size pass the range of long from two million rows on.
+        t = cells.groupBy(col).agg(F.sum("n").cast("double").alias("t"))
         return t.agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n1"),
                      F.sum(F.col("t") * (F.col("t") - 1) * (2 * F.col("t") + 5)).alias("v"),
                      F.sum(F.col("t") * (F.col("t") - 1)).alias("a"),
                      F.sum(F.col("t") * (F.col("t") - 1) * (F.col("t") - 2)).alias("b"),
                      F.sum("t").alias("n")).first()
     tx, ty = tie_sums(x), tie_sums(y)
-    n = tx["n"]
+    n = int(tx["n"])
     n0 = n * (n - 1) / 2
     tau = (conc - disc) / math.sqrt((n0 - tx["n1"]) * (n0 - ty["n1"]))
     v0 = n * (n - 1) * (2 * n + 5)

@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 
 from cohortspark.session import checkpoint
 
-DEFAULT_BUCKETS = 64
-
 
 def prefix_sums(counts: DataFrame, order: str, weights: Sequence[str], by: Sequence[str] = (),
                 n_buckets: int | None = None) -> DataFrame:
     """For each row of ``counts`` (one row per distinct (by, order) value) add ``<w>_before``: the sum
     of ``w`` over rows of the same ``by`` group with a smaller ``order`` value, and ``<w>_total``.
-    ``n_buckets`` defaults to the session's shuffle partitions, capped at ``DEFAULT_BUCKETS``."""
+    ``n_buckets`` defaults to the session's shuffle partitions."""
     by = list(by)
     if n_buckets is None:
-        n_buckets = min(DEFAULT_BUCKETS, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "64")))
+        n_buckets = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from sampling, so the bucket assignment is materialised once (a reliable
     # checkpoint) and both the bucket totals and the local running sums read the same buckets.
     rp = checkpoint(counts.repartitionByRange(n_buckets, *[F.col(c) for c in by], F.col(order))
@@ -98,7 +96,7 @@ def prefix_last(rows: DataFrame, order: str, value: str, out: str, n_buckets: in
     scan). Runs per range bucket; each bucket's carry-in comes from a table of bucket tails (one row
     per bucket), so no single task sees all rows."""
     if n_buckets is None:
-        n_buckets = min(DEFAULT_BUCKETS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "64")))
+        n_buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rp = checkpoint(rows.repartitionByRange(n_buckets, F.col(order)).withColumn("_bucket", F.spark_partition_id()))
     tails = rp.groupBy("_bucket").agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_tail"))
     wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

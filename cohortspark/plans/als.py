@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from cohortspark.functions.codes import RILUZOLE_CODES, clean_code
 from cohortspark.functions.dates import fractional_years
 from cohortspark.operators import cohort as C
-from cohortspark.operators.lookup import checked_broadcast
 from cohortspark.operators.temporal import asc, desc_date, nearest, pick_first
-from cohortspark.session import output_path
+from cohortspark.session import release_path
 from cohortspark.sources.cdm import Cdm
 from cohortspark.sources.files import write_table
 
@@ -186,7 +185,7 @@ def comorbidity_block(cohort: DataFrame, diagnosis: DataFrame, cci_ref: DataFram
     dx = dx.join(cohort.select("patid", index_col), "patid") \
         .filter(F.coalesce("dx_date", "admit_date") <= F.col(index_col)) \
         .select("patid", clean_code("dx").alias("code"), F.col("dx_type").alias("code_type"))
-    ref = checked_broadcast(cci_ref.select("code", "code_type", "code_grp", "score"))
+    ref = cci_ref.select("code", "code_type", "code_grp", "score")
     grp = dx.join(ref, ["code", "code_type"]).groupBy("patid", "code_grp").agg(F.max("score").alias("score"))
     per = grp.groupBy("patid").agg(F.sum("score").cast("long").alias("cci_score"),
                                    F.count("code_grp").cast("long").alias("n_groups"))
@@ -283,7 +282,7 @@ def als_patient_extract(spark: SparkSession, data_dir: str) -> DataFrame:
                   fractional_years("birth_date", "dx_date1").alias("age_at_dx"),
                   "death_date", "last_visit", status.cast("int").alias("status"), end.alias("end_date"),
                   F.datediff(end, F.col("dx_date1")).cast("int").alias("days"))
-    return write_table(df, output_path(spark, "tables", "als_patient_extract"))
+    return write_table(df, release_path(spark, data_dir, "tables", "als_patient_extract"))
 
 
 def als_prescription_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.codes import clean_code, starts_with_any
 from cohortspark.functions.dates import years_crossed
-from cohortspark.operators.lookup import checked_broadcast
 from cohortspark.operators.temporal import nearest
 from cohortspark.plans.diabetes import adi_band, in_state_addresses
 from cohortspark.sources.cdm import Cdm
@@ -80,7 +79,7 @@ def delivery_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_cohort_study(spark: SparkSession, data_dir: str, since: str = "2014-01-01",
                           ages: tuple[int, int] = (10, 60), bmi_lag_days: int = 270) -> DataFrame:
-    """Singleton live-birth deliveries of inpatient visits from ``since``, at ages 10–60, one row per
+    """Women's singleton live-birth deliveries of inpatient visits from ``since``, at ages 10–60, one row per
     episode: delivery order, mode (c = caesarean on any of the episode's first-visit codes, else v),
     age, race, ethnicity, the BMI recorded nearest before ``bmi_lag_days`` ahead of delivery, and the
     deprivation band of the in-state address nearest the delivery."""
@@ -99,8 +98,7 @@ def delivery_cohort_study(spark: SparkSession, data_dir: str, since: str = "2014
     excluded = dx.filter(excl_any).select("patid", "encounterid").distinct()
     visits = outcome.join(live, ["patid", "encounterid", "dx_type"], "left_semi") \
         .filter(F.col("admit_date") >= F.lit(since).cast("date")) \
-        .groupBy("patid", "encounterid", "admit_date").agg(F.max("csec").alias("csec")) \
-        .join(excluded, ["patid", "encounterid"], "left_anti")
+        .groupBy("patid", "encounterid", "admit_date").agg(F.max("csec").alias("csec"))
     per_day = visits.groupBy("patid", "admit_date").agg(F.min("encounterid").alias("encounterid"),
                                                           F.max("csec").alias("csec"))
     ep = episodes(per_day, "admit_date")
@@ -109,7 +107,9 @@ def delivery_cohort_study(spark: SparkSession, data_dir: str, since: str = "2014
     deliv = first.select("patid", F.col("episode").alias("deliv_order"), F.col("f.encounterid").alias("encounterid"),
                          F.col("f.admit_date").alias("deliv_date"),
                          F.when(F.col("f.csec") == 1, "c").otherwise("v").alias("deliv_method"))
-    demo = cdm.demographic.select("patid", "birth_date", "race", "hispanic")
+    # Excluded deliveries go after numbering: they count in the order, and no later visit takes their place.
+    deliv = deliv.join(excluded, ["patid", "encounterid"], "left_anti")
+    demo = cdm.demographic.filter("sex = 'F'").select("patid", "birth_date", "race", "hispanic")
     deliv = deliv.join(demo, "patid").withColumn("age_at_deliv", years_crossed("birth_date", "deliv_date").cast("int")) \
         .filter(F.col("age_at_deliv").between(*ages))
     anchors = deliv.select("patid", "deliv_order", "deliv_date",
@@ -121,7 +121,7 @@ def delivery_cohort_study(spark: SparkSession, data_dir: str, since: str = "2014
     addr = nearest(anchors, in_state_addresses(cdm.address), "patid", "deliv_date", "address_period_start",
                    ["addressid", "fips_block_group_id_2020"], extra_order=[F.col("addressid")],
                    anchor_keys=["deliv_order"])
-    adi = checked_broadcast(cdm.adi.select("geocodeid", "adi_staterank"))
+    adi = cdm.adi.select("geocodeid", "adi_staterank")
     area = addr.join(adi, F.col("fips_block_group_id_2020") == F.col("geocodeid")) \
         .select("patid", "deliv_order", "adi_staterank", adi_band(F.col("adi_staterank")).alias("adi_band"))
     out = deliv.join(bmi, ["patid", "deliv_order"], "left").join(area, ["patid", "deliv_order"], "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cohortspark.session import output_path
+from cohortspark.session import release_path
 from cohortspark.sources.cdm import REQUIRED, SCHEMAS, TABLES
 from cohortspark.sources.extract import MAX_DATE, MIN_DATE, load_extract
 
@@ -36,4 +36,4 @@ LOAD_CDM_EXTRACT_SQL = "\nUNION ALL\n".join(_table_counts_sql(t) for t in TABLES
 def load_cdm_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load every table of the extract; one row of read/kept/quarantined/duplicate counts
     per table. Typed tables and quarantined rows (with reasons) are written under the warehouse."""
-    return load_extract(spark, data_dir, output_path(spark, "extract"))
+    return load_extract(spark, data_dir, release_path(spark, data_dir, "extract"))

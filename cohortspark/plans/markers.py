@@ -244,11 +244,14 @@ def drug_class_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def midlife_marker_study(spark: SparkSession, data_dir: str, premature_age: int = 75) -> DataFrame:
-    """Midlife marker panel with drug classes from age 40 and premature death (earliest reported death
+    """Midlife marker panel with drug classes from the index age on and premature death (earliest reported death
     date at an age of ``premature_age`` crossed years or less)."""
     cdm = Cdm(spark, data_dir)
     panel = marker_panel_df(marker_stack_df(cdm.lab_result, cdm.vital, cdm.demographic))
-    drugs = drug_class_flags(cdm.prescribing, age40_anchor(cdm.demographic), "idx")
+    # Ages are years crossed, so the index age begins with its calendar year.
+    index = panel.join(cdm.demographic.select("patid", "birth_date"), "patid") \
+        .select("patid", F.make_date(F.year("birth_date") + F.col("index_age"), F.lit(1), F.lit(1)).alias("idx"))
+    drugs = drug_class_flags(cdm.prescribing, index, "idx")
     death = resolve_death_dates(cdm.death).select("patid", "death_date_earliest") \
         .join(cdm.demographic.select("patid", "birth_date"), "patid") \
         .select("patid", F.when(years_crossed("birth_date", "death_date_earliest") <= premature_age, 1)

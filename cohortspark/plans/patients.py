@@ -17,7 +17,7 @@ from cohortspark.functions.codes import HYPERTENSION, TYPE2_DIABETES
 from cohortspark.functions.dates import valid_hhmm
 from cohortspark.operators import quality as Q
 from cohortspark.operators.scan import fill_forward_backward, sequence_positions
-from cohortspark.session import output_path
+from cohortspark.session import release_path
 from cohortspark.sources.cdm import Cdm
 from cohortspark.sources.files import read_delimited, write_delimited, write_table
 
@@ -264,7 +264,7 @@ def male_flag(sex: Column) -> Column:
 def patient_analytic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model-ready row per patient, persisted as a Parquet snapshot that a rerun replaces."""
     df = patient_table(Cdm(spark, data_dir))
-    return write_table(df, output_path(spark, "tables", "patient_analytic_table"))
+    return write_table(df, release_path(spark, data_dir, "tables", "patient_analytic_table"))
 
 
 def grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +299,7 @@ def implausible_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     cdm = Cdm(spark, data_dir)
     parts = []
     for table, (df, rules) in _audit_rules(cdm).items():
-        Q.null_flagged(df, rules).write.mode("overwrite").parquet(output_path(spark, "cleaned", table))
+        Q.null_flagged(df, rules).write.mode("overwrite").parquet(release_path(spark, data_dir, "cleaned", table))
         parts.append(Q.rule_counts(df, table, rules))
     out = parts[0]
     for p in parts[1:]:
@@ -419,8 +419,8 @@ def analytic_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the patient table as CSV and pipe-delimited text (header, NULL as 'NA'), read both back
     with the declared schema, and return the rows re-read from the pipe-delimited copy."""
     pat = patient_table(Cdm(spark, data_dir))
-    csv_path = output_path(spark, "exports", "patient_analytic_table_csv")
-    pipe_path = output_path(spark, "exports", "patient_analytic_table_pipe")
+    csv_path = release_path(spark, data_dir, "exports", "patient_analytic_table_csv")
+    pipe_path = release_path(spark, data_dir, "exports", "patient_analytic_table_pipe")
     write_delimited(pat, csv_path, sep=",")
     write_delimited(pat, pipe_path, sep="|")
     back_csv = read_delimited(spark, csv_path, ANALYTIC_SCHEMA, sep=",")

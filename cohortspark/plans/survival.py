@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions import distributions as D
@@ -132,19 +132,18 @@ def ph_test(spark: SparkSession, data_dir: str) -> DataFrame:
     s = V._time_sums(d, "time", "status", COX_TERMS, None, fit.coef, None, fit.means)
     _, _, _, pt = V._efron(s, p, None, "efron")
     xbar = pt["r1"] / np.where(pt["r0"] > 0, pt["r0"], 1.0)[:, None]
-    km = V.km_curve(d, "time", "status").select(F.col("time").cast("double").alias("t"), "surv")
+    # The curve just before each time; its rows are distinct days, few enough for one window.
+    km = V.km_curve(d, "time", "status").select(F.col("time").cast("double").alias("t"),
+                                                F.lag("surv", 1, 1.0).over(Window.orderBy("time")).alias("surv_before"))
     tab = spark.createDataFrame([(float(t), *[float(v) for v in xbar[i]]) for i, t in enumerate(pt["t"])],
                                 "t double, " + ", ".join(f"xb{a} double" for a in range(p)))
     ev = d.filter(F.col("status") == 1).withColumn("t", F.col("time").cast("double")).join(tab, "t").join(km, "t")
-    # KM transform at the event time: 1 − S(t−), taken as 1 − the curve just before t.
-    km_prev = V.km_curve(d, "time", "status").select(F.col("time").cast("double").alias("t"), "surv")
-    ev = ev.withColumn("g", 1 - F.col("surv"))
+    ev = ev.withColumn("g", 1 - F.col("surv_before"))
     gbar = ev.agg(F.avg("g")).first()[0]
     gc = F.col("g") - F.lit(gbar)
     sums = ev.agg(F.count(F.lit(1)).alias("d"), F.sum(gc * gc).alias("gg"),
                   *[F.sum(gc * (F.col(x) - F.lit(float(fit.means[a])) - F.col(f"xb{a}"))).alias(f"u{a}")
                     for a, x in enumerate(COX_TERMS)]).first()
-    del km_prev
     n_ev, gg = sums["d"], sums["gg"]
     u = np.array([sums[f"u{a}"] for a in range(p)], dtype=float)
     vu = fit.cov @ u

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import atexit
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join((output_root(spark), *parts))
 
 
+def release_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Output folder of one data release: a rerun replaces it, and other releases have their own."""
+    name = data_dir.rstrip("/")
+    return output_path(spark, "releases", f"{name.split('/')[-1]}-{zlib.crc32(name.encode()):08x}", *parts)
+
+
 def stage_folder(spark: SparkSession) -> str:
     """A new folder name for intermediate data in the folder that all executors share: the one in
     ``spark.checkpoint.dir``, else the session's checkpoint folder, else the warehouse."""
