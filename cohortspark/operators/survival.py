@@ -144,14 +144,18 @@ class CoxFit:
         return np.sqrt(np.diag(self.cov))
 
     def tidy(self, spark: SparkSession) -> DataFrame:
+        """One row per term and '_tests'; a '_warning' row (0, steps taken) when the fit did not converge."""
         rows = []
         for i, t in enumerate(self.terms):
             b, s = float(self.coef[i]), float(self.se[i])
-            z = b / s
-            rows.append((t, b, s, z, 2 * D.norm_sf(abs(z)), math.exp(b), math.exp(b - Z975 * s), math.exp(b + Z975 * s)))
+            z = b / s if s > 0 else None
+            hr, lower, upper = (float(v) for v in np.exp(np.clip([b, b - Z975 * s, b + Z975 * s], -700, 700)))
+            rows.append((t, b, s, z, None if z is None else 2 * D.norm_sf(abs(z)), hr, lower, upper))
         lr = 2 * (self.loglik - self.loglik0)
         rows.append(("_tests", float(lr), float(self.wald), float(self.score), D.chi2_sf(float(lr), len(self.terms)),
                      None, None, None))
+        if not self.converged:
+            rows.append(("_warning", float(self.converged), float(self.iterations), None, None, None, None, None))
         return spark.createDataFrame(rows, "term string, coef double, se double, z double, p_value double, hr double, "
                                            "lower double, upper double")
 
@@ -198,6 +202,27 @@ def _arrays(rows, p: int) -> dict:
     return out
 
 
+def tie_sums(r0: float, e0: float, m: int) -> tuple[float, ...]:
+    """Efron's sums over k = 0 … m-1, with s = k/m and d = r0 - s·e0: of log d, 1/d, s/d, 1/d², s/d² and s²/d².
+
+    With h = e0/m every d is h·j, where j falls from r0/h in steps of one. The 64 smallest j are summed term
+    by term and the rest by the Euler–Maclaurin formula, which is exact to rounding there, so the work does
+    not grow with the number of deaths on a day."""
+    h = e0 / m
+    top = r0 / h
+    j = top - np.arange(max(0, m - 64), m)
+    log_j, inv, inv2 = np.log(j).sum(), (1 / j).sum(), (1 / j ** 2).sum()
+    if m > 64:
+        a, b = j[0] + 1, top
+        span = np.log1p((b - a) / a)
+        log_j += (b - a) * (math.log(b) - 1) + a * span + math.log(a * b) / 2 + (1 / b - 1 / a) / 12 - (b ** -3 - a ** -3) / 360
+        inv += span + (1 / a + 1 / b) / 2 + (a ** -2 - b ** -2) / 12 - (a ** -4 - b ** -4) / 120
+        inv2 += (b - a) / a / b + (a ** -2 + b ** -2) / 2 + (a ** -3 - b ** -3) / 6 - (a ** -5 - b ** -5) / 30
+    d1, d2 = inv / h, inv2 / h ** 2
+    return (float(log_j + m * math.log(h)), d1, (r0 * d1 - m) / e0, d2, (r0 * d2 - d1) / e0,
+            (r0 * r0 * d2 - 2 * r0 * d1 + m) / e0 ** 2)
+
+
 def _efron(s: dict, p: int, gamma: float | None, ties: str) -> tuple[float, np.ndarray, np.ndarray, dict]:
     """Log partial likelihood, score and information from per-(time, level) sums. With an interaction
     level v, the extra covariate v·log(t) is evaluated at each event time for the whole risk set."""
@@ -224,14 +249,12 @@ def _efron(s: dict, p: int, gamma: float | None, ties: str) -> tuple[float, np.n
     rc0 = np.cumsum(rc0[:, ::-1], axis=1)[:, ::-1]
     rc1 = np.cumsum(rc1[:, ::-1], axis=1)[:, ::-1]
     rc2 = np.cumsum(rc2[:, ::-1], axis=1)[:, ::-1]
-    per_time = {"t": times, "r0": np.zeros(nt), "r1": np.zeros((nt, q)), "dlam": np.zeros(nt)}
+    # For residuals: covariate mean of the risk set, hazard step h and its mean-weighted form g; a death is
+    # itself spared the tied parts of the step of its own day.
+    per_time = {"t": times} | {k: np.zeros(nt) for k in ("h", "h_tied")} | {k: np.zeros((nt, q)) for k in ("mean", "g", "g_tied")}
     for ti, t in enumerate(times):
         m = ev["m"][:, ti].sum()
         if m == 0:
-            R0 = float((rc0[:, ti]).sum()) if gamma is None else None
-            if gamma is None:
-                per_time["r0"][ti] = R0
-                per_time["r1"][ti] = rc1[:, ti].sum(axis=0)
             continue
         lt = math.log(t) if gamma is not None else 0.0
 
@@ -258,27 +281,25 @@ def _efron(s: dict, p: int, gamma: float | None, ties: str) -> tuple[float, np.n
         else:
             ll += ev["weta"][:, ti].sum()
         u += xs
-        mi = int(round(m))
-        ks = (np.arange(mi) / mi) if (ties == "efron" and mi > 1) else np.zeros(1)
-        scale = dw / len(ks)
-        dlam = 0.0
-        for k in ks:
-            d0 = R0 - k * E0
-            a = (R1 - k * E1) / d0
-            ll -= scale * math.log(d0)
-            u -= scale * a
-            info += scale * ((R2 - k * E2) / d0 - np.outer(a, a))
-            dlam += scale / d0
-        per_time["r0"][ti] = R0
-        per_time["r1"][ti] = R1
-        per_time["dlam"][ti] = dlam
+        n = int(round(m)) if ties == "efron" else 1
+        lg, d1, s1, d2, s2, ss2 = tie_sums(R0, E0, n) if n > 1 else (math.log(R0), 1 / R0, 0.0, R0 ** -2, 0.0, 0.0)
+        scale = dw / n
+        cross = np.outer(R1, E1)
+        mean = R1 * d1 - E1 * s1
+        ll -= scale * lg
+        u -= scale * mean
+        info += scale * (R2 * d1 - E2 * s1 - np.outer(R1, R1) * d2 + (cross + cross.T) * s2 - np.outer(E1, E1) * ss2)
+        per_time["mean"][ti] = mean / n
+        per_time["h"][ti], per_time["g"][ti] = scale * d1, scale * (R1 * d2 - E1 * s2)
+        per_time["h_tied"][ti], per_time["g_tied"][ti] = scale * s1, scale * (R1 * s2 - E1 * ss2)
     return ll, u, info, per_time
 
 
 def fit_cox(df: DataFrame, time: str, status: str, xs: Sequence[str], weight: str | None = None,
             ties: str = "efron", interaction: str | None = None, max_iter: int = 30, tol: float = 1e-10) -> CoxFit:
     """Maximum partial likelihood by Newton–Raphson with step halving. ``interaction`` names a
-    discrete covariate whose product with log(time) enters the model (coefficient last)."""
+    discrete covariate whose product with log(time) enters the model (coefficient last). ``converged`` is
+    false when no maximum was reached, as with separated or collinear covariates."""
     xs = list(xs)
     p = len(xs)
     data = df.select(time, status, *xs, *([weight] if weight else []), *([interaction] if interaction else [])) \
@@ -293,24 +314,27 @@ def fit_cox(df: DataFrame, time: str, status: str, xs: Sequence[str], weight: st
 
     ll, u, info, _ = evaluate(theta)
     ll0 = ll
-    score = float(u @ np.linalg.solve(info, u))
+    score = float(u @ np.linalg.pinv(info) @ u)
     converged, it = False, 0
     for it in range(1, max_iter + 1):
-        step = np.linalg.solve(info, u)
+        step = np.linalg.pinv(info) @ u
         new = theta + step
         ll_new, u_new, info_new, _ = evaluate(new)
         halvings = 0
-        while ll_new < ll - 1e-12 and halvings < 20:
+        while not ll_new >= ll - 1e-12 and halvings < 20:
             step /= 2
             new = theta + step
             ll_new, u_new, info_new, _ = evaluate(new)
             halvings += 1
+        if not (np.isfinite(ll_new) and np.isfinite(info_new).all()):
+            break  # the last finite estimate stands, unconverged
         done = abs(ll_new - ll) <= tol * (abs(ll) + tol)
         theta, ll, u, info = new, ll_new, u_new, info_new
         if done:
-            converged = True
+            # A flat likelihood is no maximum: with a singular information some coefficient has no estimate.
+            converged = bool(np.linalg.cond(info) < 1e12)
             break
-    cov = np.linalg.inv(info)
+    cov = np.linalg.pinv(info)
     wald = float(theta @ info @ theta)
     data.unpersist()
     terms = xs + ([f"{interaction}:log(time)"] if interaction else [])
@@ -324,34 +348,33 @@ def cox_linear_predictor(df: DataFrame, fit: CoxFit, xs: Sequence[str], out: str
     return df.withColumn(out, eta)
 
 
-def robust_cox_se(df: DataFrame, fit: CoxFit, time: str, status: str, xs: Sequence[str], weight: str | None,
-                  cluster: str) -> np.ndarray:
-    """Sandwich variance from score residuals summed per cluster (Breslow-form residuals at the
-    fitted coefficients). Per-time cumulative hazard terms are a small table joined on time."""
+def score_residuals(df: DataFrame, fit: CoxFit, time: str, status: str, xs: Sequence[str], weight: str | None) -> DataFrame:
+    """``df`` with the weighted score residual of each row in columns l0, l1, … by covariate, with Efron's
+    handling of ties. They sum to zero at the estimate. The per-day terms are a small table joined on time."""
     xs = list(xs)
     p = len(xs)
-    s = _time_sums(df, time, status, xs, weight, fit.coef, None, fit.means)
-    _, _, _, pt = _efron(s, p, None, "efron")
-    xbar = pt["r1"] / np.where(pt["r0"] > 0, pt["r0"], 1.0)[:, None]
-    hcum = np.cumsum(pt["dlam"])
-    gcum = np.cumsum(xbar * pt["dlam"][:, None], axis=0)
-    rows = [(float(t), float(hcum[i]), *[float(v) for v in gcum[i]], *[float(v) for v in xbar[i]])
-            for i, t in enumerate(pt["t"])]
-    schema = "t double, h double, " + ", ".join(f"g{a} double" for a in range(p)) + ", " + \
-             ", ".join(f"xb{a} double" for a in range(p))
-    tab = df.sparkSession.createDataFrame(rows, schema)
+    _, _, _, pt = _efron(_time_sums(df, time, status, xs, weight, fit.coef, None, fit.means), p, None, "efron")
+    columns = np.column_stack([pt["t"], np.cumsum(pt["h"]), pt["h_tied"], np.cumsum(pt["g"], axis=0), pt["g_tied"], pt["mean"]])
+    names = ["_t", "_h", "_ht", *(f"_{k}{a}" for k in ("g", "gt", "m") for a in range(p))]
+    tab = df.sparkSession.createDataFrame(columns.tolist(), ", ".join(f"{n} double" for n in names))
     eta = F.lit(0.0)
     for j, x in enumerate(xs):
         eta = eta + F.lit(float(fit.coef[j])) * (F.col(x) - F.lit(float(fit.means[j])))
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    j = df.withColumn("_t", F.col(time).cast("double")).join(tab, F.col("_t") == F.col("t"))
-    resid = []
+    died = (F.col(status) == 1).cast("int")
+    out = df.join(tab, F.col(time).cast("double") == F.col("_t"))
     for a, x in enumerate(xs):
         xc = F.col(x) - F.lit(float(fit.means[a]))
-        la = F.when(F.col(status) == 1, xc - F.col(f"xb{a}")).otherwise(0.0) - \
-            F.exp(eta) * (xc * F.col("h") - F.col(f"g{a}"))
-        resid.append(w * la)
-    per = j.groupBy(cluster).agg(*[F.sum(r).alias(f"l{a}") for a, r in enumerate(resid)])
+        hazard = xc * (F.col("_h") - died * F.col("_ht")) - (F.col(f"_g{a}") - died * F.col(f"_gt{a}"))
+        out = out.withColumn(f"l{a}", w * (died * (xc - F.col(f"_m{a}")) - F.exp(eta) * hazard))
+    return out.drop(*names)
+
+
+def robust_cox_se(df: DataFrame, fit: CoxFit, time: str, status: str, xs: Sequence[str], weight: str | None,
+                  cluster: str) -> np.ndarray:
+    """Sandwich variance from score residuals summed per cluster."""
+    p = len(xs)
+    per = score_residuals(df, fit, time, status, xs, weight).groupBy(cluster).agg(*[F.sum(f"l{a}").alias(f"l{a}") for a in range(p)])
     # Σ over clusters of the outer product of cluster score sums: p² numbers, reduced in Spark.
     meat_row = per.agg(*[F.sum(F.col(f"l{a}") * F.col(f"l{b}")).alias(f"m{a}_{b}")
                          for a in range(p) for b in range(p)]).first()

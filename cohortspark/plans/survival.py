@@ -131,11 +131,10 @@ def ph_test(spark: SparkSession, data_dir: str) -> DataFrame:
     p = len(COX_TERMS)
     s = V._time_sums(d, "time", "status", COX_TERMS, None, fit.coef, None, fit.means)
     _, _, _, pt = V._efron(s, p, None, "efron")
-    xbar = pt["r1"] / np.where(pt["r0"] > 0, pt["r0"], 1.0)[:, None]
     # The curve just before each time; its rows are distinct days, few enough for one window.
     km = V.km_curve(d, "time", "status").select(F.col("time").cast("double").alias("t"),
                                                 F.lag("surv", 1, 1.0).over(Window.orderBy("time")).alias("surv_before"))
-    tab = spark.createDataFrame([(float(t), *[float(v) for v in xbar[i]]) for i, t in enumerate(pt["t"])],
+    tab = spark.createDataFrame([(float(t), *[float(v) for v in pt["mean"][i]]) for i, t in enumerate(pt["t"])],
                                 "t double, " + ", ".join(f"xb{a} double" for a in range(p)))
     ev = d.filter(F.col("status") == 1).withColumn("t", F.col("time").cast("double")).join(tab, "t").join(km, "t")
     ev = ev.withColumn("g", 1 - F.col("surv_before"))

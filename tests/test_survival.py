@@ -1,6 +1,7 @@
 """Survival operators against published answers on the leukaemia remission data
 (Freireich et al. 1963) and against brute-force pair counting."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,35 @@ def test_cox_efron_and_breslow(spark):
     assert breslow.se[0] == pytest.approx(0.4096, abs=1e-4)
 
 
+@pytest.mark.parametrize("m", [1, 2, 64, 65, 1000, 100_000])
+@pytest.mark.parametrize("ratio", [1.0, 1.3, 1e4])
+def test_tie_sums_equal_the_sum_over_deaths(m, ratio):
+    e0 = 0.7 * m
+    s = np.arange(m) / m
+    d = ratio * e0 - s * e0
+    lg, d1, s1, d2, s2, ss2 = V.tie_sums(ratio * e0, e0, m)
+    assert [lg, d1, d2] == pytest.approx([np.log(d).sum(), (1 / d).sum(), (1 / d ** 2).sum()], rel=1e-10)
+    # Sums with s enter the fit times e0, beside terms of the size of m.
+    assert [s1 * e0, s2 * e0 ** 2, ss2 * e0 ** 2] == pytest.approx(
+        [(s / d).sum() * e0, (s / d ** 2).sum() * e0 ** 2, (s ** 2 / d ** 2).sum() * e0 ** 2], rel=1e-9, abs=1e-7 * m)
+
+
+def test_robust_error_and_score_residuals(spark):
+    d = leukaemia(spark)
+    fit = V.fit_cox(d, "time", "status", ["control"])
+    total = V.score_residuals(d, fit, "time", "status", ["control"], None).agg(F.sum("l0")).first()[0]
+    assert total == pytest.approx(0, abs=1e-6)
+    assert V.robust_cox_se(d, fit, "time", "status", ["control"], None, "patid")[0, 0] ** 0.5 == pytest.approx(0.3774, abs=1e-4)
+
+
+def test_a_fit_without_a_maximum_says_so(spark):
+    # Made-up patients: everyone with x = 1 dies before anyone else, and y repeats x.
+    d = spark.createDataFrame([(t, 1, int(t < 4), int(t < 4)) for t in range(1, 8)], "time int, status int, x int, y int")
+    fit = V.fit_cox(d, "time", "status", ["x", "y"])
+    assert not fit.converged
+    assert "_warning" in [r["term"] for r in fit.tidy(spark).collect()]
+
+
 def test_weights_of_one_change_nothing(spark):
     d = leukaemia(spark).withColumn("w", F.lit(1.0))
     a = V.fit_cox(d, "time", "status", ["control"])
