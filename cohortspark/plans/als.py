@@ -162,6 +162,11 @@ SUPPORT_PX = {"nutr_supp": ("73710", "88510"), "resp_supp": ("92210", "93690")}
 SUPPORT_DX = {"resp_supp": ("J96.10",)}
 
 
+# Comorbidity groups of the Charlson score.
+CHARLSON_GROUPS = ("mi", "chf", "pvd", "cevd", "dementia", "cpd", "rheumd", "pud", "mld", "diab", "diabwc", "hp", "rend",
+                   "canc", "msld", "metacanc", "aids")
+
+
 # --- operators specific to the study ---------------------------------------------------------
 
 def baseline_bmi_block(cohort: DataFrame, vital: DataFrame, index_col: str = "dx_date1") -> DataFrame:
@@ -178,15 +183,21 @@ def baseline_bmi_block(cohort: DataFrame, vital: DataFrame, index_col: str = "dx
     return j.select("patid", "ht", "wt", F.coalesce(F.col("original_bmi"), computed).alias("bmi"))
 
 
-def comorbidity_block(cohort: DataFrame, diagnosis: DataFrame, cci_ref: DataFrame,
-                      index_col: str = "dx_date1") -> DataFrame:
-    """Charlson score: each group scores its (largest) weight once if coded on or before the index."""
+def comorbidity_groups(cohort: DataFrame, diagnosis: DataFrame, cci_ref: DataFrame,
+                       index_col: str = "dx_date1") -> DataFrame:
+    """(patid, code_grp, score) for each comorbidity group coded on or before the index, with its largest weight."""
     dx = C.restrict_to(diagnosis.select("patid", "dx", "dx_type", "dx_date", "admit_date"), cohort)
     dx = dx.join(cohort.select("patid", index_col), "patid") \
         .filter(F.coalesce("dx_date", "admit_date") <= F.col(index_col)) \
         .select("patid", clean_code("dx").alias("code"), F.col("dx_type").alias("code_type"))
     ref = cci_ref.select("code", "code_type", "code_grp", "score")
-    grp = dx.join(ref, ["code", "code_type"]).groupBy("patid", "code_grp").agg(F.max("score").alias("score"))
+    return dx.join(ref, ["code", "code_type"]).groupBy("patid", "code_grp").agg(F.max("score").alias("score"))
+
+
+def comorbidity_block(cohort: DataFrame, diagnosis: DataFrame, cci_ref: DataFrame,
+                      index_col: str = "dx_date1") -> DataFrame:
+    """Charlson score: each group scores its (largest) weight once if coded on or before the index."""
+    grp = comorbidity_groups(cohort, diagnosis, cci_ref, index_col)
     per = grp.groupBy("patid").agg(F.sum("score").cast("long").alias("cci_score"),
                                    F.count("code_grp").cast("long").alias("n_groups"))
     return cohort.select("patid").join(per, "patid", "left").select(
@@ -232,6 +243,15 @@ def als_index_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cohort(Cdm(spark, data_dir))
 
 
+def comorbidity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 0/1 column per Charlson comorbidity group: coded on or before the ALS index date."""
+    cdm = Cdm(spark, data_dir)
+    cohort = _cohort(cdm)
+    seen = comorbidity_groups(cohort, cdm.diagnosis, cdm.cci_ref).groupBy("patid") \
+        .agg(*[F.max((F.col("code_grp") == g).cast("int")).alias(g) for g in CHARLSON_GROUPS])
+    return cohort.select("patid").join(seen, "patid", "left").na.fill(0, list(CHARLSON_GROUPS))
+
+
 def cohort_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ALS cohort with sex, race, ethnicity, age in crossed years and fractional age at index."""
     cdm = Cdm(spark, data_dir)

@@ -81,8 +81,9 @@ def delivery_cohort_study(spark: SparkSession, data_dir: str, since: str = "2014
                           ages: tuple[int, int] = (10, 60), bmi_lag_days: int = 270) -> DataFrame:
     """Women's singleton live-birth deliveries of inpatient visits from ``since``, at ages 10–60, one row per
     episode: delivery order, mode (c = caesarean on any of the episode's first-visit codes, else v),
-    age, race, ethnicity, the BMI recorded nearest before ``bmi_lag_days`` ahead of delivery, and the
-    deprivation band of the in-state address nearest the delivery."""
+    age, race, ethnicity, pre-pregnancy BMI, and the deprivation band of the in-state address nearest the
+    delivery. The BMI is the one recorded last up to ``bmi_lag_days`` ahead of delivery, else 703·wt/ht² from
+    the last weight up to then and the patient's median height."""
     cdm = Cdm(spark, data_dir)
     dx = cdm.diagnosis.filter(F.col("enc_type").isin("EI", "IP")) \
         .select("patid", "encounterid", "dx_type", "admit_date", clean_code("dx").alias("c"))
@@ -118,12 +119,18 @@ def delivery_cohort_study(spark: SparkSession, data_dir: str, since: str = "2014
         .select("patid", "measure_date", "original_bmi")
     bmi = nearest(anchors, vit, "patid", "bmi_anchor", "measure_date", ["original_bmi"], hi=0,
                   extra_order=[F.col("original_bmi")], anchor_keys=["deliv_order"])
+    wt = nearest(anchors, cdm.vital.filter("wt > 0 AND NOT isnan(wt)").select("patid", "measure_date", "wt"), "patid", "bmi_anchor",
+                 "measure_date", ["wt"], hi=0, extra_order=[F.col("wt")], anchor_keys=["deliv_order"]).select("patid", "deliv_order", "wt")
+    ht = cdm.vital.filter("ht > 0 AND NOT isnan(ht)").join(deliv.select("patid").distinct(), "patid", "left_semi") \
+        .groupBy("patid").agg(F.median("ht").alias("ht"))
     addr = nearest(anchors, in_state_addresses(cdm.address), "patid", "deliv_date", "address_period_start",
                    ["addressid", "fips_block_group_id_2020"], extra_order=[F.col("addressid")],
                    anchor_keys=["deliv_order"])
     adi = cdm.adi.select("geocodeid", "adi_staterank")
     area = addr.join(adi, F.col("fips_block_group_id_2020") == F.col("geocodeid")) \
         .select("patid", "deliv_order", "adi_staterank", adi_band(F.col("adi_staterank")).alias("adi_band"))
-    out = deliv.join(bmi, ["patid", "deliv_order"], "left").join(area, ["patid", "deliv_order"], "left")
+    out = deliv.join(bmi, ["patid", "deliv_order"], "left").join(area, ["patid", "deliv_order"], "left") \
+        .join(wt, ["patid", "deliv_order"], "left").join(ht, "patid", "left")
+    computed = F.lit(703.0) * F.col("wt") / (F.col("ht") * F.col("ht"))
     return out.select("patid", "deliv_order", "encounterid", "deliv_date", "deliv_method", "age_at_deliv", "race",
-                      "hispanic", F.col("original_bmi").alias("bmi"), "adi_staterank", "adi_band")
+                      "hispanic", F.coalesce("original_bmi", computed).alias("bmi"), "adi_staterank", "adi_band")

@@ -276,7 +276,8 @@ def uncontrolled_bp_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def datamart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datamart profile as one long table (section, level, n_patients, n_rows, first_date, last_date):
     patients by sex, race and ethnicity; visits by type and admission year; date extremes per event
-    table; long inpatient stays with creatinine above 4; adult patients per BMI class."""
+    table; long inpatient stays with creatinine above 4; inpatient stays of patients under 18 (a birth date
+    after admission doesn't count); adult patients per BMI class."""
     cdm = Cdm(spark, data_dir)
     schema_cols = ["section", "level", "n_patients", "n_rows", "first_date", "last_date"]
 
@@ -310,6 +311,11 @@ def datamart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ls = stays.join(creat, "encounterid", "left_semi")
     parts.append(shape(ls.agg(F.count_distinct("patid").alias("n_patients"), F.count(F.lit(1)).alias("n_rows"))
                        .withColumn("section", F.lit("long_stay_high_creatinine")).withColumn("level", F.lit("all"))))
+    age = F.datediff("admit_date", "birth_date") / 365.25
+    young = enc.filter(F.col("enc_type").isin("IP", "EI")).join(demo.select("patid", "birth_date"), "patid").filter((age >= 0) & (age < 18))
+    parts.append(shape(young.agg(F.count_distinct("patid").alias("n_patients"), F.count(F.lit(1)).alias("n_rows"),
+                                 F.min("admit_date").alias("first_date"), F.max("admit_date").alias("last_date"))
+                       .withColumn("section", F.lit("paediatric_admission")).withColumn("level", F.lit("all"))))
     bs = bmi_series_df(cdm.vital, demo)
     parts.append(shape(bs.groupBy(F.col("bmi_class").alias("level"))
                        .agg(F.count_distinct("patid").alias("n_patients"), F.count(F.lit(1)).alias("n_rows"))

@@ -144,10 +144,15 @@ def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     def cols(terms):
         return [c for t in sorted(terms) for c in scope[t]]
 
+    known: dict[frozenset, float] = {}  # the directions meet the same sets of terms; each is fitted once
+
     def aics(models: dict[str, frozenset]) -> dict[str, float]:
-        fits = G.fit_glms(m, "died", [G.GlmSpec(k, cols(v)) for k, v in models.items()], "binomial",
-                          null_deviance=False, cache=False)
-        return {k: fits[k].deviance + 2 * fits[k].p for k in models}
+        new = {k: v for k, v in models.items() if v not in known}
+        if new:
+            fits = G.fit_glms(m, "died", [G.GlmSpec(k, cols(v)) for k, v in new.items()], "binomial",
+                              null_deviance=False, cache=False)
+            known.update({v: fits[k].deviance + 2 * fits[k].p for k, v in new.items()})
+        return {k: known[v] for k, v in models.items()}
 
     out = []
     for direction, start in (("forward", frozenset()), ("backward", frozenset(scope)), ("both", frozenset())):

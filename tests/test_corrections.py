@@ -6,7 +6,7 @@ import pytest
 from conftest import duck
 
 from cohortspark.operators.hypothesis import kendall_tau_b
-from cohortspark.plans import delivery, diabetes, markers, patients
+from cohortspark.plans import als, delivery, diabetes, markers, patients
 from cohortspark.sources.cdm import SCHEMAS
 
 D = dt.date
@@ -36,6 +36,31 @@ def test_deliveries_are_numbered_before_exclusions(spark, release):
     assert [(r.patid, r.deliv_order, r.encounterid) for r in got] == [(1, 2, 3)]
 
 
+def test_prepregnancy_bmi_from_height_and_weight(spark, release):
+    dx = [{"diagnosisid": i, "patid": 1, "encounterid": 1, "enc_type": "IP", "admit_date": D(2017, 1, 1), "dx": c, "dx_type": "10"}
+          for i, c in enumerate((delivery.DELIVERY_ROOTS[0], delivery.LIVE_BIRTH_PREFIXES[0]))]
+    vital = [{"vitalid": i, "patid": 1, "measure_date": day, "ht": ht, "wt": wt} for i, (day, ht, wt) in enumerate(
+        [(D(2015, 1, 1), 60.0, 140.0), (D(2016, 1, 1), 0.0, 150.0), (D(2016, 12, 1), 64.0, 200.0)])]
+    people = [{"patid": 1, "birth_date": D(1990, 1, 1), "sex": "F"}]
+    got = delivery.delivery_cohort_study(spark, release(diagnosis=dx, vital=vital, demographic=people)).collect()
+    assert [r.bmi for r in got] == [pytest.approx(703 * 150 / 62 ** 2)]
+
+
+def test_comorbidity_flags_add_up_to_the_number_of_groups(spark, sf001):
+    flags = als.comorbidity_flags(spark, sf001).selectExpr("patid", " + ".join(als.CHARLSON_GROUPS) + " AS n")
+    want = als.comorbidity_index(spark, sf001).select("patid", "n_groups")
+    got = dict(map(tuple, flags.collect()))
+    assert got == dict(map(tuple, want.collect())) and sum(got.values()) > 0
+
+
+def test_profile_counts_admissions_under_eighteen(spark, release):
+    people = [{"patid": i, "birth_date": day} for i, day in ((1, D(2005, 1, 1)), (2, D(1980, 1, 1)), (3, D(2030, 1, 1)))]
+    visits = [{"encounterid": 10 * p + i, "patid": p, "enc_type": kind, "admit_date": D(2015, 1, 1)}
+              for p in (1, 2, 3) for i, kind in enumerate(("IP", "EI", "AV"))]
+    got = markers.datamart_profile(spark, release(demographic=people, encounter=visits)).filter("section = 'paediatric_admission'").first()
+    assert (got.n_patients, got.n_rows) == (1, 2)
+
+
 def test_fasting_glucose_is_the_nearest_within_four_months(spark, release):
     dx = [{"diagnosisid": 1, "patid": 1, "encounterid": 1, "admit_date": D(2015, 6, 15), "dx_date": D(2015, 6, 15), "dx": "E11.9", "dx_type": "10"}]
     labs = [{"lab_result_cm_id": i, "patid": 1, "lab_loinc": code, "raw_lab_name": name, "specimen_date": day, "result_num": v}
