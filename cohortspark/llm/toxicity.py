@@ -20,7 +20,7 @@ from cohortspark.llm.batches import bounded_sample, fold, keep_rows, map_rows
 SAMPLE_ROWS = 24_000  # labelled documents that training reads, at most: one task learns from them in turn
 EPOCHS = 3
 BITS = 20             # hashed features: 2^20; one more weight is the intercept
-# Of 48 settings, those with the smallest log loss in cross-validation over the training rows; held-out rows had no say.
+# Of 47 settings, those with the smallest log loss in cross-validation over the training rows.
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 5.0, 1e-4
 THRESHOLD = 0.3
 
