@@ -252,6 +252,12 @@ def comorbidity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort.select("patid").join(seen, "patid", "left").na.fill(0, list(CHARLSON_GROUPS))
 
 
+def comorbidity_group_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags of ``comorbidity_flags`` under the column names of the comorbidity table (cci_ and the group)."""
+    names = {g: "cci_" + ("rheum" if g == "rheumd" else g) for g in CHARLSON_GROUPS}
+    return comorbidity_flags(spark, data_dir).withColumnsRenamed(names)
+
+
 def cohort_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ALS cohort with sex, race, ethnicity, age in crossed years and fractional age at index."""
     cdm = Cdm(spark, data_dir)

@@ -99,19 +99,21 @@ SELECT a.patid, a.encounterid, a.bc_type, a.age_at_enc, a.sex, a.facility_locati
 FROM agg a"""
 
 COHORT_ATTRITION_SQL = f"""WITH {ELIGIBLE_CTE},
-s1 AS (SELECT encounterid, patid FROM elig WHERE admitting_source NOT IN ('IP', 'NH', 'RH', 'SN', 'IH')),
-s2 AS (SELECT * FROM s1 WHERE encounterid IN (SELECT encounterid FROM procedures WHERE upper(trim(px)) IN ('87040', '87104'))),
-lab AS (SELECT DISTINCT l.lab_result_cm_id, l.encounterid, l.patid FROM lab_result l
-        WHERE l.lab_loinc IN ('600-7', '17928-3', '601-5', '580-1') AND l.specimen_date IS NOT NULL
-          AND l.encounterid IN (SELECT encounterid FROM s2)),
+s1 AS (SELECT encounterid, patid FROM elig
+       WHERE admitting_source IS NULL OR admitting_source NOT IN ('IP', 'NH', 'RH', 'SN', 'IH')),
+px AS (SELECT DISTINCT encounterid, upper(trim(px)) AS px FROM procedures WHERE upper(trim(px)) IN ('87040', '87104')),
+s2 AS (SELECT * FROM s1 WHERE encounterid IN (SELECT encounterid FROM px)),
+lab AS (SELECT DISTINCT l.lab_result_cm_id, encounterid FROM lab_result l JOIN px USING (encounterid) JOIN s2 USING (encounterid)
+        WHERE l.specimen_date IS NOT NULL AND (px = '87040' AND l.lab_loinc IN ('600-7', '17928-3')
+                                               OR px = '87104' AND l.lab_loinc IN ('601-5', '580-1'))),
 s3 AS (SELECT * FROM s2 WHERE encounterid IN (SELECT encounterid FROM lab)),
-dx AS (SELECT d.patid, d.encounterid FROM diagnosis d JOIN s3 USING (encounterid)
+dx AS (SELECT encounterid FROM diagnosis d JOIN s3 USING (encounterid)
        WHERE upper(trim(d.dx)) LIKE 'A40%' OR upper(trim(d.dx)) LIKE 'A41%' OR upper(trim(d.dx)) LIKE 'R78.81%'),
 s4 AS (SELECT * FROM s3 WHERE encounterid IN (SELECT encounterid FROM dx))
-SELECT 1 AS step, 'eligible_visits' AS step_name, count(DISTINCT patid) AS n_patients, count(DISTINCT encounterid) AS n_encounters, count(*) AS n_rows FROM s1
-UNION ALL SELECT 2, 'with_culture_px', count(DISTINCT patid), count(DISTINCT encounterid), count(*) FROM s2
-UNION ALL SELECT 3, 'with_culture_lab', (SELECT count(DISTINCT patid) FROM s3), (SELECT count(DISTINCT encounterid) FROM s3), count(*) FROM lab
-UNION ALL SELECT 4, 'with_sepsis_dx', (SELECT count(DISTINCT patid) FROM s4), (SELECT count(DISTINCT encounterid) FROM s4), count(*) FROM dx"""
+SELECT 1 AS step, 'eligible_visits' AS step_name, count(DISTINCT patid) AS n_patients, count(*) AS n_encounters, count(*) AS n_rows FROM s1
+UNION ALL SELECT 2, 'with_culture_px', count(DISTINCT patid), count(*), count(*) FROM s2
+UNION ALL SELECT 3, 'with_culture_lab', count(DISTINCT patid), count(*), (SELECT count(*) FROM lab) FROM s3
+UNION ALL SELECT 4, 'with_sepsis_dx', count(DISTINCT patid), count(*), (SELECT count(*) FROM dx) FROM s4"""
 
 LONG_STAY_HIGH_CREATININE_SQL = """SELECT e.encounterid, e.patid, CAST(e.discharge_date - e.admit_date AS INTEGER) AS los_days,
        count(DISTINCT l.lab_result_cm_id) AS n_high, max(l.result_num) AS max_creat
@@ -220,35 +222,34 @@ def blood_culture_turnaround_study(spark: SparkSession, data_dir: str) -> DataFr
                       F.coalesce("sepsis_48h", F.lit(0)).cast("int").alias("sepsis_48h"))
 
 
-def _step(n: int, name: str, visits: DataFrame, rows: DataFrame) -> DataFrame:
-    """One-row summary of a step: visits tagged for distinct counts, rows tagged for the row count,
-    reduced in a single aggregate."""
-    tagged = visits.select("patid", "encounterid", F.lit(None).cast("int").alias("_r")).unionByName(
-        rows.select(F.lit(None).cast("long").alias("patid"), F.lit(None).cast("long").alias("encounterid"),
-                    F.lit(1).alias("_r")))
-    return tagged.agg(F.count_distinct("patid").alias("n_patients"),
-                      F.count_distinct("encounterid").alias("n_encounters"),
-                      F.count("_r").alias("n_rows")) \
-        .select(F.lit(n).alias("step"), F.lit(name).alias("step_name"), "n_patients", "n_encounters", "n_rows")
-
-
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patients, visits and rows left after each step of the blood-culture study."""
+    """Patients, visits and rows left after each step of the blood-culture study. Every visit is marked once
+    with the last step it reaches; patients and totals follow from the marks."""
     cdm = Cdm(spark, data_dir)
-    s1 = eligible_encounters(cdm.encounter, cdm.demographic).select("encounterid", "patid")
-    px = cdm.procedures.filter(clean_code("px").isin(BLOOD_CULTURE_PX, FUNGAL_CULTURE_PX)).select("encounterid")
-    s2 = s1.join(px, "encounterid", "left_semi")
-    lab = culture_labs(cdm.lab_result).filter(F.col("specimen_date").isNotNull()) \
-        .select("lab_result_cm_id", "encounterid").join(s2, "encounterid", "left_semi")
-    s3 = s2.join(lab, "encounterid", "left_semi")
-    dx = cdm.diagnosis.filter(SEPSIS.matches("dx")).select("encounterid").join(s3, "encounterid", "left_semi")
-    s4 = s3.join(dx, "encounterid", "left_semi")
-    parts = [_step(1, "eligible_visits", s1, s1), _step(2, "with_culture_px", s2, s2),
-             _step(3, "with_culture_lab", s3, lab), _step(4, "with_sepsis_dx", s4, dx)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("step").cast("int"), "step_name", "n_patients", "n_encounters", "n_rows")
+    visits = eligible_encounters(cdm.encounter, cdm.demographic, keep_null_source=True).select("patid", "encounterid")
+    code = clean_code("px")
+    px = cdm.procedures.filter(code.isin(BLOOD_CULTURE_PX, FUNGAL_CULTURE_PX)).groupBy("encounterid") \
+        .agg(F.max((code == BLOOD_CULTURE_PX).cast("int")).alias("px_b"), F.max((code == FUNGAL_CULTURE_PX).cast("int")).alias("px_f"))
+    labs = culture_labs(cdm.lab_result).filter("specimen_date IS NOT NULL AND encounterid IS NOT NULL").groupBy("encounterid") \
+        .agg(F.count_if(F.col("bc_type") == "b").alias("lab_b"), F.count_if(F.col("bc_type") == "f").alias("lab_f"))
+    dx = cdm.diagnosis.filter(SEPSIS.matches("dx")).groupBy("encounterid").agg(F.count(F.lit(1)).alias("n_dx"))
+    for block in (px, labs, dx):
+        visits = visits.join(block, "encounterid", "left")
+    visits = visits.na.fill(0).withColumn("n_lab", F.expr("px_b * lab_b + px_f * lab_f"))
+    visits = visits.withColumn("reached", F.when(F.col("px_b") + F.col("px_f") == 0, 1).when(F.col("n_lab") == 0, 2)
+                               .when(F.col("n_dx") == 0, 3).otherwise(4))
+    steps = [("eligible_visits", F.lit(1)), ("with_culture_px", F.lit(1)), ("with_culture_lab", F.col("n_lab")), ("with_sepsis_dx", F.col("n_dx"))]
+
+    def total(n, rows):
+        return F.sum(F.when(F.col("reached") >= n, rows).otherwise(0))
+    patients = visits.groupBy("patid").agg(F.max("reached").alias("reached"), *[
+        c for n, (_, rows) in enumerate(steps, 1) for c in (total(n, F.lit(1)).alias(f"visits{n}"), total(n, rows).alias(f"rows{n}"))])
+    whole = patients.agg(*[F.struct(total(n, F.lit(1)).alias("p"), F.sum(f"visits{n}").alias("v"), F.sum(f"rows{n}").alias("r")).alias(f"step{n}")
+                           for n in range(1, len(steps) + 1)])
+    return whole.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("step"), F.lit(name).alias("step_name"),
+                 *[F.coalesce(f"step{n}.{c}", F.lit(0)).cast("long").alias(out) for c, out in (("p", "n_patients"), ("v", "n_encounters"), ("r", "n_rows"))])
+        for n, (name, _) in enumerate(steps, 1)])))
 
 
 def long_stay_high_creatinine(spark: SparkSession, data_dir: str) -> DataFrame:

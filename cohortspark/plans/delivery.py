@@ -50,6 +50,18 @@ SELECT patid, CAST(ep AS INTEGER) AS deliv_order, min(d) AS deliv_date, arg_min(
 FROM e GROUP BY patid, ep"""
 
 
+PREPREGNANCY_BMI_SQL = f"""WITH deliv AS (SELECT patid, deliv_order, deliv_date FROM ({DELIVERY_EPISODES_SQL})),
+v AS (SELECT patid, measure_date, CASE WHEN NOT isnan(ht) THEN ht END AS ht, CASE WHEN NOT isnan(wt) THEN wt END AS wt,
+             CASE WHEN NOT isnan(original_bmi) THEN original_bmi END AS original_bmi FROM vital),
+h AS (SELECT patid, median(ht) AS ht FROM v GROUP BY patid),
+w AS (SELECT patid, deliv_order, arg_min(wt, (-epoch(measure_date), wt)) AS wt FROM deliv JOIN v USING (patid)
+      WHERE measure_date <= deliv_date - 270 AND wt IS NOT NULL GROUP BY ALL),
+b AS (SELECT patid, deliv_order, arg_min(original_bmi, (-epoch(measure_date), original_bmi)) AS recorded FROM deliv JOIN v USING (patid)
+      WHERE measure_date <= deliv_date - 270 AND original_bmi IS NOT NULL GROUP BY ALL)
+SELECT patid, deliv_order, deliv_date, ht, wt, round(coalesce(recorded, CASE WHEN ht <> 0 THEN 703.0::DOUBLE * wt / (ht * ht) END)) AS bmi
+FROM deliv LEFT JOIN h USING (patid) LEFT JOIN w USING (patid, deliv_order) LEFT JOIN b USING (patid, deliv_order)"""
+
+
 def episodes(events: DataFrame, date_col: str, gap_days: int = EPISODE_GAP_DAYS, key: str = "patid",
              payload: str | None = None) -> DataFrame:
     """Number episodes per key: a new one starts at the first event and after any gap > ``gap_days``.
@@ -77,6 +89,33 @@ def delivery_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_episodes_df(Cdm(spark, data_dir).diagnosis)
 
 
+def bmi_sources(deliveries: DataFrame, vital: DataFrame, lag_days: int = 270) -> DataFrame:
+    """(patid, deliv_order, recorded, wt, ht) per delivery: BMI and weight measured last up to ``lag_days``
+    ahead of it (several on that day: the smallest), and the patient's median height at any time."""
+    v = vital.select("patid", "measure_date", *[F.nanvl(c, F.lit(None)).alias(c) for c in ("ht", "wt", "original_bmi")])
+    anchors = deliveries.select("patid", "deliv_order", F.date_sub("deliv_date", lag_days).alias("until"))
+
+    def last(column):
+        return nearest(anchors, v.filter(F.col(column).isNotNull()), "patid", "until", "measure_date", [column], hi=0,
+                       extra_order=[F.col(column)], anchor_keys=["deliv_order"]).select("patid", "deliv_order", column)
+    ht = v.join(deliveries.select("patid").distinct(), "patid", "left_semi").groupBy("patid").agg(F.median("ht").alias("ht"))
+    return anchors.join(last("original_bmi"), ["patid", "deliv_order"], "left").join(last("wt"), ["patid", "deliv_order"], "left") \
+        .join(ht, "patid", "left").select("patid", "deliv_order", F.col("original_bmi").alias("recorded"), "wt", "ht")
+
+
+# Recorded BMI, else the one from weight in pounds and height in inches.
+BMI = "coalesce(recorded, 703.0D * wt / nullif(ht * ht, 0.0D))"
+
+
+def prepregnancy_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BMI before each pregnancy, to a whole number: the one recorded last at least 270 days ahead of the
+    delivery, else computed from weight and height."""
+    cdm = Cdm(spark, data_dir)
+    deliveries = delivery_episodes_df(cdm.diagnosis).select("patid", "deliv_order", "deliv_date")
+    return deliveries.join(bmi_sources(deliveries, cdm.vital), ["patid", "deliv_order"]) \
+        .select("patid", "deliv_order", "deliv_date", "ht", "wt", F.round(F.expr(BMI)).alias("bmi"))
+
+
 def delivery_cohort_study(spark: SparkSession, data_dir: str, since: str = "2014-01-01",
                           ages: tuple[int, int] = (10, 60), bmi_lag_days: int = 270) -> DataFrame:
     """Women's singleton live-birth deliveries of inpatient visits from ``since``, at ages 10–60, one row per
@@ -113,24 +152,14 @@ def delivery_cohort_study(spark: SparkSession, data_dir: str, since: str = "2014
     demo = cdm.demographic.filter("sex = 'F'").select("patid", "birth_date", "race", "hispanic")
     deliv = deliv.join(demo, "patid").withColumn("age_at_deliv", years_crossed("birth_date", "deliv_date").cast("int")) \
         .filter(F.col("age_at_deliv").between(*ages))
-    anchors = deliv.select("patid", "deliv_order", "deliv_date",
-                           F.date_sub("deliv_date", bmi_lag_days).alias("bmi_anchor"))
-    vit = cdm.vital.filter(F.col("original_bmi").isNotNull() & ~F.isnan("original_bmi")) \
-        .select("patid", "measure_date", "original_bmi")
-    bmi = nearest(anchors, vit, "patid", "bmi_anchor", "measure_date", ["original_bmi"], hi=0,
-                  extra_order=[F.col("original_bmi")], anchor_keys=["deliv_order"])
-    wt = nearest(anchors, cdm.vital.filter("wt > 0 AND NOT isnan(wt)").select("patid", "measure_date", "wt"), "patid", "bmi_anchor",
-                 "measure_date", ["wt"], hi=0, extra_order=[F.col("wt")], anchor_keys=["deliv_order"]).select("patid", "deliv_order", "wt")
-    ht = cdm.vital.filter("ht > 0 AND NOT isnan(ht)").join(deliv.select("patid").distinct(), "patid", "left_semi") \
-        .groupBy("patid").agg(F.median("ht").alias("ht"))
-    addr = nearest(anchors, in_state_addresses(cdm.address), "patid", "deliv_date", "address_period_start",
+    positive = {c: F.when(F.col(c) > 0, F.col(c)) for c in ("ht", "wt")}
+    bmi = bmi_sources(deliv, cdm.vital.withColumns(positive), bmi_lag_days).select("patid", "deliv_order", F.expr(BMI).alias("bmi"))
+    addr = nearest(deliv, in_state_addresses(cdm.address), "patid", "deliv_date", "address_period_start",
                    ["addressid", "fips_block_group_id_2020"], extra_order=[F.col("addressid")],
                    anchor_keys=["deliv_order"])
     adi = cdm.adi.select("geocodeid", "adi_staterank")
     area = addr.join(adi, F.col("fips_block_group_id_2020") == F.col("geocodeid")) \
         .select("patid", "deliv_order", "adi_staterank", adi_band(F.col("adi_staterank")).alias("adi_band"))
-    out = deliv.join(bmi, ["patid", "deliv_order"], "left").join(area, ["patid", "deliv_order"], "left") \
-        .join(wt, ["patid", "deliv_order"], "left").join(ht, "patid", "left")
-    computed = F.lit(703.0) * F.col("wt") / (F.col("ht") * F.col("ht"))
+    out = deliv.join(bmi, ["patid", "deliv_order"], "left").join(area, ["patid", "deliv_order"], "left")
     return out.select("patid", "deliv_order", "encounterid", "deliv_date", "deliv_method", "age_at_deliv", "race",
-                      "hispanic", F.coalesce("original_bmi", computed).alias("bmi"), "adi_staterank", "adi_band")
+                      "hispanic", "bmi", "adi_staterank", "adi_band")

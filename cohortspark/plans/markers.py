@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.codes import (ANTIDIABETIC_CODES, ANTIHYPERTENSIVE_CODES, CREATININE_LOINC,
                                          HBA1C_LOINC, HYPERTENSION, LDL_LOINC, LIPID_LOWERING_CODES,
-                                         OFFICE_VISIT_PX, clean_code)
+                                         OFFICE_VISIT_PX, CodeSet)
 from cohortspark.functions.dates import years_crossed
 from cohortspark.operators.cohort import resolve_death_dates
+from cohortspark.plans.care import young_inpatients
 from cohortspark.sources.cdm import Cdm
 
 # WHO adult BMI classes: left-closed bands.
@@ -25,6 +26,13 @@ MARKERS = {"a1c": ("lab", HBA1C_LOINC, 6.5), "ldl": ("lab", LDL_LOINC, 130.0),
            "sbp": ("vital", "systolic", 130.0), "bmi": ("vital", "original_bmi", 30.0)}
 DRUG_CLASSES = {"ahd_ind": ANTIHYPERTENSIVE_CODES, "add_ind": ANTIDIABETIC_CODES, "lld_ind": LIPID_LOWERING_CODES}
 
+# Cancer, heart failure, kidney, liver and lung failure, heart attack and ischaemic heart disease, stroke, and
+# diseases of motor neurons, Huntington, Parkinson and Alzheimer, in ICD-10 and ICD-9.
+HIGH_RISK_DISEASE = CodeSet("high_risk_disease", prefixes=(
+    *(f"C{i}" for i in range(10)), "D0", *(f"D{i}" for i in range(37, 49)), *(str(i) for i in range(14, 21)), "23",
+    "I50", "428", "N18", "Z99.2", "585.6", "K72.1", "K72.9", "571.2", "571.5", "J44", "J96.1", "496", "518.83",
+    "I21", "I25", "410", "414", "I63", "I69", "434", "438", "G12.2", "335.2", "G10", "333.4", "G20", "332", "G30", "331.0"))
+
 # --- DuckDB reference SQL -------------------------------------------------------------------
 
 BMI_SERIES_CTE = """adult AS (
@@ -81,6 +89,15 @@ SELECT q.patid, ia.index_age,
   CAST(coalesce(max(CASE WHEN marker = 'bmi' THEN high END), 0) AS INTEGER) AS bmi_high
 FROM q JOIN pm USING (patid) JOIN ia USING (patid) GROUP BY q.patid, ia.index_age"""
 
+MIDLIFE_PRIOR_EXCLUSION_SQL = f"""WITH panel AS ({MARKER_PANEL_SQL}), {MARKER_STACK_CTE},
+m AS (SELECT DISTINCT patid FROM stack JOIN panel USING (patid) WHERE stack.high = 1 AND stack.age < index_age),
+x AS (SELECT DISTINCT patid FROM panel JOIN demographic USING (patid) JOIN diagnosis USING (patid)
+      WHERE year(coalesce(dx_date, admit_date)) - year(birth_date) < index_age AND regexp_matches(upper(trim(dx)),
+        '^(C[0-9]|D0|D3[789]|D4[0-8]|1[4-9]|20|23|I50|428|N18|Z99[.]2|585[.]6|K72[.]1|K72[.]9|571[.]2|571[.]5|J44|J96[.]1|496|518[.]83'
+        || '|I21|I25|410|414|I63|I69|434|438|G12[.]2|335[.]2|G10|333[.]4|G20|332|G30|331[.]0)'))
+SELECT patid, index_age, CAST(patid IN (FROM m) AS INTEGER), CAST(patid IN (FROM x) AS INTEGER),
+       CAST(patid NOT IN (FROM m) AND patid NOT IN (FROM x) AS INTEGER) FROM panel"""
+
 DRUG_CLASS_EXPOSURE_SQL = """WITH p AS (
   SELECT patid, birth_date + INTERVAL 40 YEAR AS idx FROM demographic WHERE birth_date IS NOT NULL),
 r AS (
@@ -260,6 +277,21 @@ def midlife_marker_study(spark: SparkSession, data_dir: str, premature_age: int
     return out.withColumn("premat_dth", F.coalesce("premat_dth", F.lit(0)).cast("int"))
 
 
+def midlife_prior_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients of the midlife panel with an elevated marker or a high-risk disease before their index age."""
+    cdm = Cdm(spark, data_dir)
+    stack = marker_stack_df(cdm.lab_result, cdm.vital, cdm.demographic)
+    marker = stack.filter("high = 1").groupBy("patid").agg(F.min("age").alias("marker_age"))
+    disease = cdm.diagnosis.filter(HIGH_RISK_DISEASE.matches("dx")).groupBy("patid") \
+        .agg(F.min(F.coalesce("dx_date", "admit_date")).alias("first_dx")).join(cdm.demographic.select("patid", "birth_date"), "patid") \
+        .select("patid", years_crossed("birth_date", "first_dx").alias("disease_age"))
+    out = marker_panel_df(stack).select("patid", "index_age").join(marker, "patid", "left").join(disease, "patid", "left")
+    for name in ("marker", "disease"):
+        out = out.withColumn(f"prior_{name}", F.when(F.col(f"{name}_age") < F.col("index_age"), 1).otherwise(0))
+    return out.select("patid", "index_age", "prior_marker", "prior_disease",
+                      F.when(F.col("prior_marker") + F.col("prior_disease") == 0, 1).otherwise(0).alias("eligible"))
+
+
 def uncontrolled_bp_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with uncontrolled blood pressure by three rules, with the rules that fired."""
     cdm = Cdm(spark, data_dir)
@@ -311,9 +343,7 @@ def datamart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ls = stays.join(creat, "encounterid", "left_semi")
     parts.append(shape(ls.agg(F.count_distinct("patid").alias("n_patients"), F.count(F.lit(1)).alias("n_rows"))
                        .withColumn("section", F.lit("long_stay_high_creatinine")).withColumn("level", F.lit("all"))))
-    age = F.datediff("admit_date", "birth_date") / 365.25
-    young = enc.filter(F.col("enc_type").isin("IP", "EI")).join(demo.select("patid", "birth_date"), "patid").filter((age >= 0) & (age < 18))
-    parts.append(shape(young.agg(F.count_distinct("patid").alias("n_patients"), F.count(F.lit(1)).alias("n_rows"),
+    parts.append(shape(young_inpatients(enc, demo).agg(F.count_distinct("patid").alias("n_patients"), F.count(F.lit(1)).alias("n_rows"),
                                  F.min("admit_date").alias("first_date"), F.max("admit_date").alias("last_date"))
                        .withColumn("section", F.lit("paediatric_admission")).withColumn("level", F.lit("all"))))
     bs = bmi_series_df(cdm.vital, demo)

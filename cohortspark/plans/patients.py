@@ -372,6 +372,10 @@ def age_band_recode(spark: SparkSession, data_dir: str) -> DataFrame:
                       male_flag(F.col("sex")).alias("male"))
 
 
+# Race values of the data model, in order.
+RACES = ("01", "02", "03", "04", "05", "06", "07", "NI", "OT", "UN")
+
+
 def one_hot(df: DataFrame, col: str, levels: list[str], prefix: str | None = None, reference: str | None = None
             ) -> DataFrame:
     """Indicator column per non-reference level (treatment contrasts); NULL input gives NULLs."""
@@ -392,11 +396,10 @@ def sorted_levels(df: DataFrame, col: str) -> list[str]:
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Race indicators with the first sorted level as reference."""
-    demo = Cdm(spark, data_dir).demographic.select("patid", "race")
-    levels = sorted_levels(demo, "race")
-    out = one_hot(demo, "race", levels)
-    return out.drop("race")
+    """Race indicators with the first level as reference: the same columns for every release. A null race, or
+    one that is no level, gives nulls."""
+    demo = Cdm(spark, data_dir).demographic.select("patid", F.when(F.col("race").isin(*RACES), F.col("race")).alias("race"))
+    return one_hot(demo, "race", list(RACES)).drop("race")
 
 
 def scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,5 +499,5 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 ANALYTIC_TABLE_EXPORT_SQL = PATIENT_ANALYTIC_TABLE_SQL
 
 ONE_HOT_ENCODING_SQL = "SELECT patid, " + ", ".join(
-    f"CAST(CASE WHEN race IS NULL THEN NULL WHEN race = '{lv}' THEN 1 ELSE 0 END AS INTEGER) AS race_{lv}"
+    f"CASE WHEN race IN ('01', '02', '03', '04', '05', '06', '07', 'NI', 'OT', 'UN') THEN CAST(race = '{lv}' AS INTEGER) END AS race_{lv}"
     for lv in ("02", "03", "04", "05", "06", "07", "NI", "OT", "UN")) + " FROM demographic"

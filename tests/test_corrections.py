@@ -6,7 +6,7 @@ import pytest
 from conftest import duck
 
 from cohortspark.operators.hypothesis import kendall_tau_b
-from cohortspark.plans import als, delivery, diabetes, markers, patients
+from cohortspark.plans import als, care, culture, delivery, diabetes, markers, patients
 from cohortspark.sources.cdm import SCHEMAS
 
 D = dt.date
@@ -88,3 +88,31 @@ def test_outputs_of_two_releases_stay_apart(spark, sf001, odd):
     n = first.count()
     patients.patient_analytic_table(spark, odd)
     assert first.count() == n
+
+
+def test_supply_days_count_once_within_the_first_year(spark, release):
+    orders = [(1, D(2020, 1, 1), 30.9), (1, D(2020, 1, 20), 30.0), (1, D(2020, 12, 25), 90.0), (1, D(2021, 2, 1), 30.0), (1, D(2020, 3, 1), float("nan")),
+              (1, D(2020, 3, 1), float("inf")), (1, D(2020, 3, 1), 0.5), (1, D(2020, 3, 1), None), (2, D(2020, 1, 1), 1e12)]
+    rx = [{"prescribingid": i, "patid": p, "rxnorm_cui": "882101", "rx_order_date": day, "rx_days_supply": n} for i, (p, day, n) in enumerate(orders)]
+    got = {r.patid: (r.drug_class, r.first_start, r.n_orders, r.days_covered) for r in care.medication_adherence(spark, release(prescribing=rx)).collect()}
+    assert got == {1: ("AHD", D(2020, 1, 1), 4, 49 + 6), 2: ("AHD", D(2020, 1, 1), 1, 365)}
+
+
+def test_stays_that_share_a_day_are_one_hospitalisation(spark, release):
+    day = D(2020, 1, 1).toordinal()
+    stays = [(0, 5), (5, 7), (8, 9), (9, 9), (100, 120), (101, 102), (110, 121), (130, 129)]
+    visits = [{"encounterid": i, "patid": 1, "enc_type": "IP", "admit_date": D.fromordinal(day + a), "discharge_date": D.fromordinal(day + b)}
+              for i, (a, b) in enumerate(stays)]
+    got = care.readmission_30_day(spark, release(encounter=visits)).orderBy("admit_date").collect()
+    assert [((r.admit_date.toordinal() - day), r.discharge_date.toordinal() - day, r.n_stays, r.days_to_next, r.readmit_30d) for r in got] == \
+        [(0, 7, 2, 1, 1), (8, 9, 2, 91, 0), (100, 121, 3, None, 0)]
+
+
+def test_attrition_of_an_empty_release_has_zeros(spark, release):
+    assert [tuple(r)[2:] for r in culture.cohort_attrition(spark, release()).orderBy("step").collect()] == [(0, 0, 0)] * 4
+
+
+def test_race_columns_do_not_depend_on_the_data(spark, release):
+    people = [{"patid": i, "race": r} for i, r in enumerate(("01", "UN", None, "x"))]
+    got = patients.one_hot_encoding(spark, release(demographic=people)).orderBy("patid").collect()
+    assert len(got[0]) == 10 and [sum(r[1:]) if r[1] is not None else None for r in got] == [0, 1, None, None]
