@@ -1,16 +1,17 @@
 """Tail probabilities and quantiles of the normal, t, chi-square, F and Kolmogorov laws.
 
-Spark has no ``erf`` or incomplete gamma/beta functions, so these are vectorised pandas UDFs
-(Arrow batches) over ``math.erfc`` and ``math.lgamma`` with the classical series and continued
-fraction expansions. They are applied to result rows only (one row per test or term), never to
-the scanned data, so they are off the hot path.
+Spark has no ``erf`` or incomplete gamma and beta functions, so these are plain functions over
+``math.erfc`` and ``math.lgamma`` with the classical series and continued fraction expansions, applied to
+single results. The two that also take columns run in Arrow batches.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -39,40 +40,8 @@ def norm_pdf(x: float) -> float:
 
 
 def norm_ppf(p: float) -> float:
-    """Inverse standard normal CDF: rational start refined by Halley steps on ``erfc``."""
-    if p is None or math.isnan(p):
-        return float("nan")
-    if p <= 0.0:
-        return float("-inf")
-    if p >= 1.0:
-        return float("inf")
-    # Rational-function coefficients of the classical inverse-normal approximation.
-    a = (-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02,
-         1.383577518672690e+02, -3.066479806614716e+01, 2.506628277459239e+00)
-    b = (-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02,
-         6.680131188771972e+01, -1.328068155288572e+01)
-    c = (-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00,
-         -2.549732539343734e+00, 4.374664141464968e+00, 2.938163982698783e+00)
-    d = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00, 3.754408661907416e+00)
-    plow = 0.02425
-    if p < plow:
-        q = math.sqrt(-2 * math.log(p))
-        x = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    elif p <= 1 - plow:
-        q = p - 0.5
-        r = q * q
-        x = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / \
-            (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-    else:
-        q = math.sqrt(-2 * math.log(1 - p))
-        x = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    for _ in range(2):
-        e = norm_cdf(x) - p
-        u = e * math.sqrt(2 * math.pi) * math.exp(x * x / 2)
-        x = x - u / (1 + x * u / 2)
-    return x
+    """Inverse standard normal CDF; infinite at 0 and 1."""
+    return NormalDist().inv_cdf(p) if 0 < p < 1 else {0: -math.inf, 1: math.inf}.get(p, math.nan)
 
 
 def _gamma_series(a: float, x: float) -> float:
@@ -213,87 +182,28 @@ def hypergeom_logpmf(k: float, r1: float, c1: float, n: float) -> float:
             - lg(n + 1) + lg(c1 + 1) + lg(n - c1 + 1))
 
 
-def _nan_guard(fn):
-    def g(*args):
-        if any(a is None or (isinstance(a, float) and math.isnan(a)) for a in args):
-            return None
-        try:
-            return fn(*args)
-        except (ValueError, ZeroDivisionError, OverflowError):
-            return None
-    return g
+@pandas_udf(DoubleType())
+def _norm_ppf(p: pd.Series) -> pd.Series:
+    return pd.Series([*map(norm_ppf, p.tolist())], dtype="float64")
 
 
-def _vec(fn):
-    g = _nan_guard(fn)
+def norm_ppf_col(p: Column) -> Column:
+    return _norm_ppf(p.cast("double"))
 
-    def run(*series: pd.Series) -> pd.Series:
-        return pd.Series([g(*vals) for vals in zip(*[s.tolist() for s in series])], dtype="float64")
-    return run
 
+def hypergeom_logpmf_col(k: Column, r1: int, c1: int, n: int) -> Column:
+    """``hypergeom_logpmf`` of a column of counts, for one table's totals."""
+    @pandas_udf(DoubleType())
+    def logpmf(k: pd.Series) -> pd.Series:
+        k = k.to_numpy(float)
+        parts = (k, r1 - k, c1 - k, n - r1 - c1 + k)
+        return pd.Series(whole - sum(np.fromiter(map(math.lgamma, x + 1), float, len(k)) for x in parts))
 
-_chi2_sf_udf = pandas_udf(_vec(chi2_sf), DoubleType())
-_norm_sf_udf = pandas_udf(_vec(norm_sf), DoubleType())
-_norm_cdf_udf = pandas_udf(_vec(norm_cdf), DoubleType())
-_norm_ppf_udf = pandas_udf(_vec(norm_ppf), DoubleType())
-_t_two_udf = pandas_udf(_vec(t_two_sided), DoubleType())
-_t_sf_udf = pandas_udf(_vec(t_sf), DoubleType())
-_t_ppf_udf = pandas_udf(_vec(t_ppf), DoubleType())
-_f_sf_udf = pandas_udf(_vec(f_sf), DoubleType())
-_ks_sf_udf = pandas_udf(_vec(kolmogorov_sf), DoubleType())
-_hyper_udf = pandas_udf(_vec(hypergeom_logpmf), DoubleType())
-
-
-def _d(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else (c if isinstance(c, Column) else F.lit(c))
-    return c.cast("double")
-
-
-def chi2_sf_col(x, df) -> Column:
-    return _chi2_sf_udf(_d(x), _d(df))
-
-
-def norm_sf_col(x) -> Column:
-    return _norm_sf_udf(_d(x))
-
-
-def norm_cdf_col(x) -> Column:
-    return _norm_cdf_udf(_d(x))
-
-
-def norm_two_sided_col(z) -> Column:
-    return F.lit(2.0) * _norm_sf_udf(F.abs(_d(z)))
-
-
-def norm_ppf_col(p) -> Column:
-    return _norm_ppf_udf(_d(p))
-
-
-def t_two_sided_col(t, df) -> Column:
-    return _t_two_udf(_d(t), _d(df))
-
-
-def t_sf_col(t, df) -> Column:
-    return _t_sf_udf(_d(t), _d(df))
-
-
-def t_ppf_col(p, df) -> Column:
-    return _t_ppf_udf(_d(p), _d(df))
-
-
-def f_sf_col(f, d1, d2) -> Column:
-    return _f_sf_udf(_d(f), _d(d1), _d(d2))
-
-
-def kolmogorov_sf_col(x) -> Column:
-    return _ks_sf_udf(_d(x))
-
-
-def hypergeom_logpmf_col(k, r1, c1, n) -> Column:
-    return _hyper_udf(_d(k), _d(r1), _d(c1), _d(n))
+    whole = sum(math.lgamma(x + 1) for x in (r1, n - r1, c1, n - c1)) - math.lgamma(n + 1)
+    return logpmf(k)
 
 
 def norm_pdf_col(x) -> Column:
     """Standard normal density as a native expression."""
-    x = _d(x)
+    x = x.cast("double")
     return F.exp(-0.5 * x * x) / F.lit(math.sqrt(2 * math.pi))

@@ -143,21 +143,18 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], grid: int = 512
                        (F.col("_s") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
-def qq_points(df: DataFrame, value: str) -> DataFrame:
+def qq_points(df: DataFrame, value: str, key: str) -> DataFrame:
     """Normal Q-Q data: i-th smallest value against Φ⁻¹((i − a)/(n + 1 − 2a)); the line through the
-    quartiles. Positions come from bucketed prefix sums over distinct values, not a global sort."""
-    v = df.filter(present(df, value)).select(value)
-    vc = R.value_counts(v, value)
-    p = R.prefix_sums(vc, value, ["n"])
-    st = v.agg(F.count(F.lit(1)).alias("n"), F.percentile(value, [0.25, 0.75]).alias("q")).first()
-    n = st["n"]
+    quartiles. Positions come from bucketed prefix sums in the order of value and ``key``, not from a global
+    sort, so rows that share a value spread over buckets."""
+    v = df.filter(present(df, value)).select(F.struct(value, key).alias("_at"), F.lit(1).alias("_one"))
+    n, (q1, q3) = v.count(), R.quantiles(df.filter(present(df, value)), value, [0.25, 0.75]).first()["q"]
     a = 3.0 / 8.0 if n <= 10 else 0.5
     z1, z3 = norm_ppf(0.25), norm_ppf(0.75)
-    slope = (st["q"][1] - st["q"][0]) / (z3 - z1)
-    intercept = st["q"][0] - slope * z1
-    rows = p.select(value, F.explode(F.sequence(F.col("n_before") + 1, F.col("n_before") + F.col("n"))).alias("i"))
-    prob = (F.col("i") - a) / F.lit(n + 1 - 2 * a)
-    return rows.select(F.col("i").cast("long"), norm_ppf_col(prob).alias("theoretical"), F.col(value).alias("sample"),
+    slope = (q3 - q1) / (z3 - z1)
+    intercept = q1 - slope * z1
+    rows = R.prefix_sums(v, "_at", ["_one"]).select((F.col("_one_before") + 1).cast("long").alias("i"), F.col(f"_at.{value}").alias("sample"))
+    return rows.select("i", norm_ppf_col((F.col("i") - a) / F.lit(n + 1 - 2 * a)).alias("theoretical"), "sample",
                        F.lit(slope).alias("slope"), F.lit(intercept).alias("intercept"))
 
 

@@ -126,9 +126,12 @@ def kruskal_wallis(df: DataFrame, y: str, group: str) -> DataFrame:
 
 
 def spearman_rho(df: DataFrame, x: str, y: str) -> tuple[int, float]:
-    rx = R.with_ranks(df.select(x, y), x, out="_rx")
-    rxy = R.with_ranks(rx, y, out="_ry")
-    r = rxy.agg(F.count(F.lit(1)).alias("n"), F.corr("_rx", "_ry").alias("rho")).first()
+    """Rows and rank correlation. Ranks meet the counts of distinct pairs, not the rows, so a frequent value
+    is one row in the joins. The mean rank is (n + 1) / 2."""
+    cells = df.groupBy(x, y).agg(F.count(F.lit(1)).alias("_c"))
+    rx, ry = (R.average_ranks(df, c).select(c, (F.col("rank") - (F.col("n_total") + 1) / 2).alias(f"_r{i}")) for i, c in enumerate((x, y)))
+    a, b, c = (F.col(k) for k in ("_r0", "_r1", "_c"))
+    r = cells.join(rx, x).join(ry, y).agg(F.sum(c).alias("n"), F.try_divide(F.sum(c * a * b), F.sqrt(F.sum(c * a * a) * F.sum(c * b * b))).alias("rho")).first()
     return r["n"], r["rho"]
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortspark.session import checkpoint
+
 
 def is_missing(df: DataFrame, c: str) -> Column:
     """NULL, or NaN for floating-point columns."""
@@ -32,8 +34,10 @@ def key_text(cols: Sequence[str]) -> Column:
 
 
 def repeated_keys(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
-    """One row per key value occurring more than once: rows, distinct whole-row versions, conflict flag."""
-    versions = df.groupBy(*keys, F.struct(*df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    """One row per key value occurring more than once: rows, distinct whole-row versions, conflict flag.
+    Keys alone are counted first; whole rows are compared only for those that repeat."""
+    again = checkpoint(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(*keys))
+    versions = join_null_safe(df, again, keys, "left_semi").groupBy(*keys, F.struct(*df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
     agg = versions.groupBy(*keys).agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
     return agg.filter(F.col("n_rows") > 1).select(
         F.lit(table_name).alias("table_name"), key_text(keys).alias("key_value"),

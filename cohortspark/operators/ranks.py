@@ -57,10 +57,17 @@ def average_ranks(df: DataFrame, value: str, by: Sequence[str] = (), out: str =
     return p.select(*by, value, "n", (F.col("n_before") + (F.col("n") + 1) / 2.0).alias(out), "n_total")
 
 
-def with_ranks(df: DataFrame, value: str, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
-    """Attach the average rank of ``value`` to every row (an equi-join on the value)."""
-    r = average_ranks(df, value, by, out).select(*by, value, out)
-    return df.join(r, [*by, value])
+def quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
+    """One row with ``q``: interpolated quantiles of the non-null values, exact however many values there are.
+    An empty column gives nulls."""
+    at = prefix_sums(value_counts(df.filter(F.col(value).isNotNull()), value), value, ["n"])
+
+    def value_at(position):
+        return F.max(F.when((F.col("n_before") <= position) & (position < F.col("n_before") + F.col("n")), F.col(value)))
+    steps = [F.lit(p) * (F.col("n_total") - 1) for p in probs]
+    found = at.agg(F.array(*[F.struct(value_at(F.floor(s)).alias("a"), value_at(F.ceil(s)).alias("b"), F.max(s - F.floor(s)).alias("f"))
+                             for s in steps]).alias("_f"))
+    return found.select(F.transform("_f", lambda x: x["a"] + (x["b"] - x["a"]) * x["f"]).alias("q"))
 
 
 def dominance_counts(cells: DataFrame, x: str, y: str, weight_a: str, weight_b: str, by: Sequence[str] = ()

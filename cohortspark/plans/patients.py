@@ -17,7 +17,7 @@ from cohortspark.functions.codes import HYPERTENSION, TYPE2_DIABETES
 from cohortspark.functions.dates import valid_hhmm
 from cohortspark.operators import quality as Q
 from cohortspark.operators.scan import fill_forward_backward, sequence_positions
-from cohortspark.session import release_path
+from cohortspark.session import checkpoint, release_path
 from cohortspark.sources.cdm import Cdm
 from cohortspark.sources.files import read_delimited, write_delimited, write_table
 
@@ -420,16 +420,19 @@ def scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analytic_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the patient table as CSV and pipe-delimited text (header, NULL as 'NA'), read both back
-    with the declared schema, and return the rows re-read from the pipe-delimited copy."""
-    pat = patient_table(Cdm(spark, data_dir))
-    csv_path = release_path(spark, data_dir, "exports", "patient_analytic_table_csv")
-    pipe_path = release_path(spark, data_dir, "exports", "patient_analytic_table_pipe")
-    write_delimited(pat, csv_path, sep=",")
-    write_delimited(pat, pipe_path, sep="|")
-    back_csv = read_delimited(spark, csv_path, ANALYTIC_SCHEMA, sep=",")
-    back_pipe = read_delimited(spark, pipe_path, ANALYTIC_SCHEMA, sep="|")
-    back_csv.count()
-    return back_pipe
+    with the declared schema, and return the rows re-read from the pipe-delimited copy. Raises an error if a
+    copy differs from the table."""
+    pat = checkpoint(patient_table(Cdm(spark, data_dir)))
+
+    def digest(df):
+        return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*pat.columns).cast("decimal(38,0)"))).first()
+    for name, sep in (("csv", ","), ("pipe", "|")):
+        path = release_path(spark, data_dir, "exports", f"patient_analytic_table_{name}")
+        write_delimited(pat, path, sep=sep)
+        copy = read_delimited(spark, path, ANALYTIC_SCHEMA, sep=sep)
+        if digest(copy) != digest(pat):
+            raise ValueError(f"{path} does not read back as it was written")
+    return copy
 
 
 def top_lab_codes(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -173,7 +173,7 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal Q-Q plot data for patient BMI with the quartile line."""
-    return X.qq_points(patient_table(Cdm(spark, data_dir)).select("bmi"), "bmi")
+    return X.qq_points(patient_table(Cdm(spark, data_dir)).select("patid", "bmi"), "bmi", "patid")
 
 
 def loess_smooth(spark: SparkSession, data_dir: str) -> DataFrame:

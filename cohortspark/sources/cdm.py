@@ -8,6 +8,7 @@ once and every table read is a Parquet scan whose filters and projections Cataly
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _D, _F, _I, _TS = (T.StringType(), T.LongType(), T.DateType(), T.DoubleType(),
@@ -74,22 +75,9 @@ TABLES = tuple(SCHEMAS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table of a release folder, conformed to its declared schema."""
+    """Scan one table of a release folder, conformed to its declared schema. A missing column is an error."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    present = set(df.columns)
-    from pyspark.sql import functions as F
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            src = df.schema[field.name].dataType
-            c = F.col(field.name)
-            cols.append(c if src == field.dataType else c.cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]) if name in SCHEMAS else df
 
 
 class Cdm:

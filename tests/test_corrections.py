@@ -2,12 +2,15 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from conftest import duck
+from pyspark.errors import AnalysisException
 
 from cohortspark.operators.hypothesis import kendall_tau_b
+from cohortspark.operators.ranks import quantiles
 from cohortspark.plans import als, care, culture, delivery, diabetes, markers, patients
-from cohortspark.sources.cdm import SCHEMAS
+from cohortspark.sources.cdm import SCHEMAS, read_table
 
 D = dt.date
 
@@ -116,3 +119,16 @@ def test_race_columns_do_not_depend_on_the_data(spark, release):
     people = [{"patid": i, "race": r} for i, r in enumerate(("01", "UN", None, "x"))]
     got = patients.one_hot_encoding(spark, release(demographic=people)).orderBy("patid").collect()
     assert len(got[0]) == 10 and [sum(r[1:]) if r[1] is not None else None for r in got] == [0, 1, None, None]
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    spark.range(1).withColumnRenamed("id", "patid").write.parquet(str(tmp_path / "demographic.parquet"))
+    with pytest.raises(AnalysisException, match="birth_date"):
+        read_table(spark, str(tmp_path), "demographic")
+
+
+def test_quantiles_over_buckets(spark):
+    values = [5.0, 1.0, 1.0, 1.0, 9.5, 2.0, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double")
+    assert quantiles(rows, "v", [0, 0.25, 0.5, 0.9, 1]).first()["q"] == pytest.approx(np.quantile(values[:-1], [0, 0.25, 0.5, 0.9, 1]))
+    assert quantiles(rows.filter("v > 10"), "v", [0.5]).first()["q"] == [None]
