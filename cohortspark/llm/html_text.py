@@ -26,25 +26,39 @@ CONTAINERS = set("html body main article section div td center".split())
 # An element of the first kind ends where one of the second begins.
 ENDS = {"p": set("p div ul ol dl table h1 h2 h3 h4 h5 h6 blockquote pre form section article aside header footer nav main hr li".split()),
         "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
+ENDS["head"] = ENDS["p"] | {"body", "main"}
 # Page parts that are not the article: by tag, and by the words of a class, id or role.
 ASIDE_TAGS = set("head nav footer aside form button select dialog menu".split())
 ASIDE_WORDS = set("ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
                   "footer menu modal nav navbar navigation newsletter notice notices popup promo related replies reply respond share "
                   "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 HEADER = {"header", "masthead"}  # part of the article if it stands inside one
+SAYS_WHETHER = set("has have no not with without".split())  # "has-sidebar" is no sidebar
+DISCUSSION = set("comment comments disqus reply replies respond".split())
+# An element so marked is the article's wrapper if it holds so many times the prose outside of such elements: by
+# tag, by a whole name, by part of a name ("elementor-widget"), and for discussions, which outgrow their article.
+WRAPS = {"tag": float("inf"), "name": 3.0, "part": 1.0, "discussion": 20.0}
 
 
 def segments(page: str | None) -> list[tuple[str, str, bool]]:
     """The page's text in order, without the parts that are not the article: (path of the container around it,
     text, whether it is a link). Block boundaries and line breaks give a space."""
     page = page or ""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path of the container, left out
-    found: list[tuple[str, str, bool]] = []
+    # Tag, path of the container, the elements around it that may be no part of the article, and the articles around it.
+    stack: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]] = [("", "", (), ())]
+    marks: list[set[tuple[str, str]]] = []
+    articles: list[tuple[str, tuple[int, ...]]] = []
+    lengths: list[int] = []
+    found: list[tuple[str, str, bool, tuple[int, ...]]] = []
     at = 0
 
     def add(text: str) -> None:
-        if text and not stack[-1][2]:
-            found.append((stack[-1][1], text, any(s[0] == "a" for s in stack)))
+        if text:
+            _, path, around, inside = stack[-1]
+            link = any(s[0] == "a" for s in stack)
+            found.append((path, text, link, around))
+            for i in inside:
+                lengths[i] += 0 if link else len(text.strip())
 
     for m in _markup.finditer(page):
         add(html.unescape(page[at:m.start()]))
@@ -62,21 +76,68 @@ def segments(page: str | None) -> list[tuple[str, str, bool]]:
                     break
                 if stack[i][0] not in INLINE:
                     break
-            stack.append(_opened(tag, m[4], *stack[-1][1:]))
+            _, path, around, inside = stack[-1]
+            path, marked = _opened(tag, m[4], path)
+            if tag in ("article", "main"):
+                if not any(how == "discussion" for _, how in marked):
+                    inside += (len(articles),)
+                    articles.append((tag, around))
+                    lengths.append(0)
+            elif marked and tag not in ("html", "body"):
+                around += (len(marks),)
+                marks.append(marked)
+            stack.append((tag, path, around, inside))
     add(html.unescape(page[at:]))
-    return found
+    if not marks:
+        return [f[:3] for f in found]
+    out = _asides(found, marks, [(*a, n) for a, n in zip(articles, lengths)])
+    return [f[:3] for f in found if out.isdisjoint(f[3])]
 
 
-def _opened(tag: str, attributes: str, path: str, out: bool) -> tuple[str, str, bool]:
-    names = {k.lower(): a or b or c for k, a, b, c in _name.findall(attributes)} if "=" in attributes else {}
-    words = set(re.findall(r"[a-z]+", " ".join(names.values()).lower()))
+def _opened(tag: str, attributes: str, path: str) -> tuple[str, set[tuple[str, str]]]:
+    """The container's path within the element, and what marks the element as no part of the article."""
+    names = {k.lower(): (a or b or c).lower() for k, a, b, c in _name.findall(attributes)} if "=" in attributes else {}
     within = "/article" in path or "/main" in path
-    if tag not in ("html", "body", "article", "main"):
-        out = out or tag in ASIDE_TAGS or bool(words & ASIDE_WORDS) or (not within and (tag == "header" or bool(words & HEADER)))
+    marked = {(tag, "part" if tag == "form" else "tag")} if tag in ASIDE_TAGS or (tag == "header" and not within) else set()
+    for name in " ".join(names.values()).split():
+        before = ""
+        for word in re.finditer("[a-z]+", name):
+            if (word[0] in ASIDE_WORDS or (word[0] in HEADER and not within)) and before not in SAYS_WHETHER:
+                marked.add((name[:word.end()], "discussion" if word[0] in DISCUSSION else "name" if word[0] == name else "part"))
+                break
+            before = word[0]
     if tag in CONTAINERS:
-        classes = "".join("." + re.sub(r"\d+", "0", c) for c in names.get("class", "").lower().split())
+        classes = "".join("." + re.sub(r"\d+", "0", c) for c in names.get("class", "").split())
         path = f"{path}/{tag}{classes}"
-    return tag, path, out
+    return path, marked
+
+
+def _asides(found: list[tuple[str, str, bool, tuple[int, ...]]], marks: list[set[tuple[str, str]]],
+            articles: list[tuple[str, tuple[int, ...], int]]) -> set[int]:
+    """Marked elements that are indeed no part of the article. Those around the page's main element or longest
+    article are wrappers, and so are those that hold most of the prose."""
+    prose: dict[tuple[int, ...], int] = {}
+    for _, text, link, around in found:
+        prose[around] = prose.get(around, 0) + (0 if link else len(text.strip()))
+    out = set(range(len(marks)))
+    for kind in ("main", "article"):
+        _, around, length = max((a for a in articles if a[0] == kind), key=lambda a: a[2], default=("", (), 0))
+        if length and (kind == "main" or 2 * length >= prose.get((), 0)):
+            out.difference_update(around)
+    wrappers: set[tuple[str, str]] = set()
+    while True:
+        outside, held = 0, {}
+        for around, length in prose.items():
+            first = next((i for i in around if i in out), None)
+            if first is None:
+                outside += length
+            else:
+                held[frozenset(marks[first])] = held.get(frozenset(marks[first]), 0) + length
+        more = [m for m, length in held.items() if length > outside * max(WRAPS[how] for _, how in m)]
+        if not more:
+            return out
+        wrappers |= max(more, key=lambda m: (held[m], sorted(m)))
+        out = {i for i in out if not marks[i] <= wrappers}
 
 
 def scores(found: list[tuple[str, str, bool]]) -> dict[str, float]:
