@@ -159,8 +159,27 @@ def best_path(total: dict[str, float]) -> str | None:
     return min(total, key=lambda p: (-total[p], p)) if any(total.values()) else None
 
 
+def whole_article(found: list[tuple[str, str, bool]], path: str) -> str:
+    """The outermost container around ``path`` that adds only text of the article: all of an article element,
+    else what has no more links than prose. The body adds at most text directly in it, and none to an article element."""
+    steps = path.split("/")
+    article = next((i for i, s in enumerate(steps) if s.split(".")[0] == "article"), 0)
+    if article:
+        path = "/".join(steps[:article + 1])
+    core = path
+    while up := path.rpartition("/")[0]:
+        added = [(p, len(t.strip()), link) for p, t, link in found if (p == up or p.startswith(up + "/")) and p != core
+                 and not p.startswith(core + "/")]
+        links = sum(n for _, n, link in added if link)
+        page = up.rpartition("/")[2].split(".")[0] in ("html", "body")
+        if 2 * links > sum(n for _, n, _ in added) or (page and (article or any(n and p != up for p, n, _ in added))):
+            break
+        path = up
+    return path
+
+
 def main_text(page: str | None, host_path: str | None) -> str:
-    """Text of the containers at the host's path; of the page's own best container if the page has no such
+    """Text of the article around the host's path; around the page's own best container if the page has no such
     path, or under a quarter of its best container's score there."""
     found = segments(page)
     total = scores(found)
@@ -169,6 +188,7 @@ def main_text(page: str | None, host_path: str | None) -> str:
         return ""
     if total.get(host_path, 0.0) >= total[path] / 4:
         path = host_path
+    path = whole_article(found, path)
     return " ".join("".join(t for p, t, _ in found if p == path or p.startswith(path + "/")).split())
 
 
