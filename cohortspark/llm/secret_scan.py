@@ -23,9 +23,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ["assign", "access", "hex", "guess"]
 
-# Words before a value that make it a credential, in four languages, and the value itself.
-CREDENTIAL = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|api_?key|credentials?|auth|login|passwort|kennwort|contraseña|clave|mot\x20de\x20passe)"""
-                        r"""["']?\x20*[:=]\x20*(?:"([^"\s]+)"|'([^'\s]+)'|([^\s"']+))""", re.I)
+# Words that make the value after them a credential, in four languages, and the value itself. A word may be part of an
+# identifier (DB_PASSWORD, secretKey, pgpassword), but not of a longer word (secretary, author, compass).
+CREDENTIAL = re.compile(r"""(?:(?i:pass(?:word|wd|phrase|code)|pwd|secret(?:key)?|token|api[_-]?key|credential|passwort|kennwort|contraseña|mot\x20de\x20passe)"""
+                        r"""|(?<!(?i:com))(?<!(?i:sur))(?<!(?i:tres))(?<!(?i:by))(?i:pass|login)"""
+                        r"""|(?:(?<![^\W\d_])|(?<=[a-z])(?=[A-Z]))(?i:pin|auth|clave))"""
+                        r"""(?i:s?)(?!(?<=[^\W\d_A-Z])[^\W\d_A-Z]|(?<=[A-Z])[^\W\d_])[\w.-]*+["']?\]?\x20*[:=]+>?\x20*"""
+                        r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']+))""")
 MIN_VALUE = 6
 MIN_GUESSES = 8.0  # decimal logarithm: 10^8 guesses
 
