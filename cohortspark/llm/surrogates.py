@@ -3,14 +3,16 @@
 E-mail addresses, phone and card numbers, IP addresses and named people are found in whole texts. Each value
 goes through a keyed permutation that maps a letter to a letter of the same script and case, a vowel to a
 vowel and a digit to a digit, so format and type remain, different values stay different, and one value has
-one surrogate wherever it stands. Given names are exchanged for others of the same gender. Before any text is
-rewritten, the values of the whole table are checked for clashes; if there are any, the key moves on.
+one surrogate wherever it stands. The permutation leaves no value as it is. Given names are exchanged for others
+of the same gender.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,34 +23,82 @@ FEMALE = "Maria Anna Sophie Emma Laura Julia Elena Claire Camille Lucie Carmen I
 MALE = "Peter Paul Thomas Martin Daniel David Lucas Hugo Pierre Antoine Carlos Miguel Javier Diego John James Robert George Henry Karl".split()
 # Titles that make the capitalised words after them a person's name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Señor Señora Monsieur Madame Mme Mlle".split()
+_given = {name.lower(): (pool, i) for pool in (FEMALE, MALE) for i, name in enumerate(pool)}
 
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"(?<![\w.])\+?\(?\d(?:[ ().-]{0,2}\d){6,18}(?![\w]|\.\d)")
 IP = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 NAME = re.compile(r"\b(?:%s)\.? ((?:[^\W\d_a-z][^\W\d_]+)(?:[ -][^\W\d_a-z][^\W\d_]+){0,2})" % "|".join(TITLES))
 
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûüý", "çñß",
+ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûüý", "çñ",
              "".join(map(chr, range(0x3B1, 0x3CA))), "".join(map(chr, range(0x430, 0x450))),
              "".join(map(chr, range(0x5D0, 0x5EB))), "".join(map(chr, range(0x3041, 0x3097))),
              "".join(map(chr, range(0x4E00, 0x9FA6)))]
 _symbol = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 
 
+def _kind(c: str) -> tuple | None:
+    """What letters and digits of one alphabet have in common: script, case and a range of 256 characters."""
+    category = unicodedata.category(c)
+    if category == "Nd":
+        return "digit", ord(c) - unicodedata.decimal(c)
+    if category[0] != "L" or c in _symbol:
+        return None
+    cased = len(c.lower()) == len(c.upper()) == 1 and c.lower() != c.upper() and c.lower().upper().lower() == c.lower()
+    if cased and c != c.lower():
+        return None
+    return unicodedata.name(c, "").split(" ")[0], cased, ord(c) >> 8
+
+
+@cache
+def _others(block: int) -> dict[str, tuple[str, int]]:
+    """Alphabets of the letters and digits that ALPHABETS lacks, for 256 characters."""
+    sets: dict[tuple, str] = {}
+    for c in map(chr, range(block << 8, (block + 1) << 8)):
+        if kind := _kind(c):
+            sets[kind] = sets.get(kind, "") + c
+    return {c: (a, i) for a in sets.values() if len(a) > 1 for i, c in enumerate(a)}
+
+
+def _place(c: str) -> tuple[str, int] | None:
+    """Alphabet of a character, and its place there; None for one that stays."""
+    low = c.lower() if c.lower().upper() == c else c
+    return _symbol.get(low) or _others(ord(low) >> 8).get(low)
+
+
+def _draw(key: str, below: int) -> int:
+    return int.from_bytes(hashlib.blake2b(key.encode(), digest_size=8).digest(), "big") % below
+
+
 def permute(value: str, key: str) -> str:
-    """Keyed one-to-one exchange of the letters and digits of ``value`` within their alphabets, by Feistel
-    rounds over its two halves. Case and all other characters stay."""
-    at = [i for i, c in enumerate(value) if c.lower() in _symbol]
-    sets = [_symbol[value[i].lower()] for i in at]
-    digits, half = [d for _, d in sets], (len(at) + 1) // 2
-    for step in range(8):
-        ours, theirs = (range(half), range(half, len(at))) if step % 2 else (range(half, len(at)), range(half))
-        shape = [len(a) for a, _ in sets]
-        stream = hashlib.shake_256(repr((key, step, shape, [digits[i] for i in theirs])).encode()).digest(4 * len(at) + 4)
-        for i in ours:
-            digits[i] = (digits[i] + int.from_bytes(stream[4 * i:4 * i + 4], "big")) % len(sets[i][0])
+    """Keyed one-to-one exchange of the letters and digits of ``value`` within their alphabets. Case and all
+    other characters stay. Feistel rounds over the two halves, a count one up, and the rounds backwards: so no
+    value stays as it is, and repeated use goes through all values of the same form."""
+    places = [(i, p) for i, c in enumerate(value) if (p := _place(c))]
+    if not places:
+        return value
+    sizes, digits = [len(a) for _, (a, _) in places], [d for _, (_, d) in places]
+    half = (len(places) + 1) // 2
+
+    def rounds(steps: range, sign: int) -> None:
+        for step in steps:
+            ours, theirs = (range(half), range(half, len(places))) if step % 2 else (range(half, len(places)), range(half))
+            stream = hashlib.shake_256(repr((key, step, sizes, [digits[i] for i in theirs])).encode()).digest(4 * len(places))
+            for i in ours:
+                digits[i] = (digits[i] + sign * int.from_bytes(stream[4 * i:4 * i + 4], "big")) % sizes[i]
+
+    rounds(range(8), 1)
+    if len(digits) == 1:  # the rounds cancel out here, so the step itself depends on the key
+        digits[0] = (digits[0] + 1 + _draw(key, sizes[0] - 1)) % sizes[0]
+    else:
+        for i, size in enumerate(sizes):
+            digits[i] = (digits[i] + 1) % size
+            if digits[i]:
+                break
+    rounds(range(7, -1, -1), -1)
     out = list(value)
-    for i, (alphabet, _), d in zip(at, sets, digits):
-        out[i] = alphabet[d].upper() if value[i] != value[i].lower() else alphabet[d]
+    for (i, (alphabet, _)), d in zip(places, digits):
+        out[i] = alphabet[d] if value[i] in alphabet else alphabet[d].upper()
     return "".join(out)
 
 
@@ -62,39 +112,59 @@ def _number(value: str, key: str) -> str:
     digit and a country code stay, and a valid card number stays valid."""
     digits = re.sub(r"\D", "", value)
     keep = max(1, len(digits) - 10) if value[0] == "+" else 1
-    if len(digits) >= 13 and value[0] != "+" and _luhn(digits[:-1]) == int(digits[-1]):
+
+    def card(d: str) -> bool:
+        return len(d) >= 13 and value[0] != "+" and d.isascii() and _luhn(d[:-1]) == int(d[-1])
+
+    if card(digits):
         new = digits[0] + permute(digits[1:-1], key)
         new += str(_luhn(new))
     else:
         new = digits[:keep] + permute(digits[keep:], key)
+        while card(new):  # taken by the surrogate of a card number
+            new = new[:keep] + permute(new[keep:], key)
     put = iter(new)
     return re.sub(r"\d", lambda _: next(put), value)
 
 
 def _ip(value: str, key: str) -> str:
-    """Four-byte address; each half is shifted by a keyed amount that depends on the other."""
+    """Four-byte address; each half is shifted by a keyed amount that depends on the other, as in permute()."""
     parts = [int(p) for p in value.split(".")]
-    for step in range(8):
+    for step, sign in [*((n, 1) for n in range(8)), (8, 0), *((n, -1) for n in range(7, -1, -1))]:
+        if not sign:
+            parts[0] = (parts[0] + 1) % 256
+            continue
         a, b = (0, 2) if step % 2 else (2, 0)
         shift = hashlib.blake2b(repr((key, step, parts[b:b + 2])).encode(), digest_size=2).digest()
-        parts[a:a + 2] = [(parts[a] + shift[0]) % 256, (parts[a + 1] + shift[1]) % 256]
+        parts[a:a + 2] = [(parts[a] + sign * shift[0]) % 256, (parts[a + 1] + sign * shift[1]) % 256]
     return ".".join(map(str, parts))
 
 
 def _name(value: str, key: str) -> str:
     def word(w: str) -> str:
-        for pool in (FEMALE, MALE):
-            if w in pool:  # never the name itself
-                shift = 1 + int.from_bytes(hashlib.blake2b(key.encode(), digest_size=4).digest(), "big") % (len(pool) - 1)
-                return pool[(pool.index(w) + shift) % len(pool)]
-        return permute(w, key)
+        if w.lower() in _given:  # never the name itself
+            pool, i = _given[w.lower()]
+            new = pool[(i + 1 + _draw(key, len(pool) - 1)) % len(pool)]
+            return new.upper() if w.isupper() else new
+        new = permute(w, key)
+        while new.lower() in _given:  # taken by the surrogate of a listed name
+            new = permute(new, key)
+        if new == w:
+            new = _drawn(w, key).capitalize()
+        return new
     return re.sub(r"[^\W\d_]+", lambda m: word(m[0]), value)
 
 
+def _drawn(value: str, key: str) -> str:
+    """Surrogate for a value without a letter or digit to exchange: 20 letters drawn by key and value."""
+    return "".join(chr(97 + b % 26) for b in hashlib.shake_256(repr((key, value)).encode()).digest(20))
+
+
 def _email(value: str, key: str) -> str:
     user, _, host = value.partition("@")
     name, dot, top = host.rpartition(".")
-    return permute(user, key + "user") + "@" + permute(name, key + "host") + dot + top
+    new = permute(user, key + "user") + "@" + permute(name, key + "host") + dot + top
+    return new if new != value else _drawn(value, key) + "@" + host
 
 
 def entities(text: str | None) -> list[tuple[int, int, str]]:
@@ -118,23 +188,10 @@ def entities(text: str | None) -> list[tuple[int, int, str]]:
 REPLACE = {"email": _email, "number": _number, "ip": _ip, "name": _name}
 
 
-def normal(kind: str, value: str) -> str:
-    """The form that all spellings of one value share."""
-    return re.sub(r"\D", "", value) if kind == "number" else value.lower()
-
-
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text, n_entities) for every row of ``docs``, with surrogates under ``key`` in place of personal
     data. Texts without any, null and empty ones among them, stay as they are. Other columns are not read."""
     kind = docs.schema[doc_id].dataType.simpleString()
-    rows = docs.select(F.col(doc_id), F.col(text))
-
-    def listed(texts):
-        found = sorted({(kind, t[a:b]) for t in texts for a, b, kind in entities(t)})
-        return {"kind": [k for k, _ in found], "value": [v for _, v in found]}
-
-    values = map_rows(rows.select(F.col(text)), listed, "kind string, value string").distinct()
-    chosen = next(k for k in (f"{key}/{n}" for n in range(1000)) if _distinct(values, k))
 
     def rewrite(ids, texts):
         out, counts = [], []
@@ -143,23 +200,13 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
             counts.append(len(found))
             parts, done = [], 0
             for start, end, kind in found:
-                parts += [t[done:start], REPLACE[kind](t[start:end], chosen)]
+                value = t[start:end]
+                parts += [t[done:start], REPLACE[kind](value, key)]
                 done = end
             out.append("".join(parts) + t[done:] if found else t)
         return {"doc_id": ids, "text": out, "n_entities": counts}
 
-    return map_rows(rows, rewrite, f"doc_id {kind}, text string, n_entities long")
-
-
-def _distinct(values: DataFrame, key: str) -> bool:
-    """Whether under ``key`` no value keeps its form and no two values share a surrogate."""
-    def pairs(kinds, values):
-        return {"kind": kinds, "old": [*map(normal, kinds, values)],
-                "new": [normal(k, REPLACE[k](v, key)) for k, v in zip(kinds, values)]}
-
-    clashes = map_rows(values, pairs, "kind string, old string, new string").groupBy("kind", "new") \
-        .agg(F.min("old").alias("a"), F.max("old").alias("b")).filter("a <> b or a = new")
-    return clashes.isEmpty()
+    return map_rows(docs.select(F.col(doc_id), F.col(text)), rewrite, f"doc_id {kind}, text string, n_entities long")
 
 
 def private_documents(spark: SparkSession, data_dir: str, key: str = "surrogates") -> DataFrame:
