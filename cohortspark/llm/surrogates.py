@@ -23,12 +23,16 @@ FEMALE = "Maria Anna Sophie Emma Laura Julia Elena Claire Camille Lucie Carmen I
 MALE = "Peter Paul Thomas Martin Daniel David Lucas Hugo Pierre Antoine Carlos Miguel Javier Diego John James Robert George Henry Karl".split()
 # Titles that make the capitalised words after them a person's name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Señor Señora Monsieur Madame Mme Mlle".split()
+GENDER = dict.fromkeys("Mrs Ms Miss Frau Señora Madame Mme Mlle".split(), "f") | dict.fromkeys("Mr Herr Señor Monsieur".split(), "m")
+# Parts of names that are common words by themselves.
+PARTICLES = set("al bin da de del della den der des di do dos du el ibn la las le los san ten ter van von y zu zum zur".split())
 _given = {name.lower(): (pool, i) for pool in (FEMALE, MALE) for i, name in enumerate(pool)}
 
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"(?<![\w.])\+?\(?\d(?:[ ().-]{0,2}\d){6,18}(?![\w]|\.\d)")
 IP = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
-NAME = re.compile(r"\b(?:%s)\.? ((?:[^\W\d_a-z][^\W\d_]+)(?:[ -][^\W\d_a-z][^\W\d_]+){0,2})" % "|".join(TITLES))
+WORD = re.compile(r"[^\W\d_]+")
+NAME = re.compile(r"\b(%s)\.? ((?:[^\W\d_a-z][^\W\d_]+)(?:[ -][^\W\d_a-z][^\W\d_]+){0,2})" % "|".join(TITLES))
 
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûüý", "çñ",
              "".join(map(chr, range(0x3B1, 0x3CA))), "".join(map(chr, range(0x430, 0x450))),
@@ -140,7 +144,9 @@ def _ip(value: str, key: str) -> str:
     return ".".join(map(str, parts))
 
 
-def _name(value: str, key: str) -> str:
+def _name(value: str, key: str, people: dict[str, str]) -> str:
+    """Word by word. A given name that isn't listed gets one of the title's gender before its own surrogate, which
+    alone would show no gender and without which two names could become one."""
     def word(w: str) -> str:
         if w.lower() in _given:  # never the name itself
             pool, i = _given[w.lower()]
@@ -151,6 +157,9 @@ def _name(value: str, key: str) -> str:
             new = permute(new, key)
         if new == w:
             new = _drawn(w, key).capitalize()
+        if pool := {"f": FEMALE, "m": MALE}.get(people.get(w.lower(), "")):
+            first = pool[_draw(key + w.lower(), len(pool))]
+            new = f"{first.upper() if w.isupper() else first} {new}"
         return new
     return re.sub(r"[^\W\d_]+", lambda m: word(m[0]), value)
 
@@ -167,16 +176,41 @@ def _email(value: str, key: str) -> str:
     return new if new != value else _drawn(value, key) + "@" + host
 
 
-def entities(text: str | None) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all personal data, in order and without overlaps."""
+def people_in(text: str | None) -> dict[str, str]:
+    """Words of all names that follow a title, in lower case; "f" or "m" for a given name after a title that tells."""
+    people: dict[str, str] = {}
+    if text and any(t in text for t in TITLES):
+        for m in NAME.finditer(text):
+            words = re.findall(r"[^\W\d_]+", m[2].lower())
+            for i, w in enumerate(words):
+                people[w] = people.get(w) or (GENDER.get(m[1], "") if i == 0 and len(words) > 1 else "")
+    return people
+
+
+def entities(text: str | None, people: dict[str, str] | None = None) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of all personal data, in order and without overlaps. A person named once after a title is
+    found everywhere in the text, by full name or part of it."""
     text = text or ""
+    people = people_in(text) if people is None else people
     found = []
     if "@" in text:
         found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
     found += [(*m.span(), "ip") for m in IP.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
     found += [(*m.span(), "number") for m in NUMBER.finditer(text)]
-    if any(t in text for t in TITLES):
-        found += [(*m.span(1), "name") for m in NAME.finditer(text)]
+    if people:
+        found += [(*m.span(2), "name") for m in NAME.finditer(text)]
+        run: list[int] = []  # start and end of neighbouring words of names
+        alone = False
+        for m in WORD.finditer(text):
+            if m[0].lower() not in people or m[0][0] != m[0][0].upper():
+                continue
+            if run and text[run[1]:m.start()] in (" ", "-"):
+                run[1] = m.end()
+            else:
+                found += [(*run, "name")] if alone else []
+                run, alone = [*m.span()], False
+            alone = alone or m[0].lower() not in PARTICLES
+        found += [(*run, "name")] if alone else []
     out, done = [], 0
     for start, end, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if start >= done:
@@ -185,7 +219,7 @@ def entities(text: str | None) -> list[tuple[int, int, str]]:
     return out
 
 
-REPLACE = {"email": _email, "number": _number, "ip": _ip, "name": _name}
+REPLACE = {"email": _email, "number": _number, "ip": _ip}
 
 
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -196,12 +230,13 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     def rewrite(ids, texts):
         out, counts = [], []
         for t in texts:
-            found = entities(t)
+            people = people_in(t)
+            found = entities(t, people)
             counts.append(len(found))
             parts, done = [], 0
             for start, end, kind in found:
                 value = t[start:end]
-                parts += [t[done:start], REPLACE[kind](value, key)]
+                parts += [t[done:start], _name(value, key, people) if kind == "name" else REPLACE[kind](value, key)]
                 done = end
             out.append("".join(parts) + t[done:] if found else t)
         return {"doc_id": ids, "text": out, "n_entities": counts}
