@@ -4,7 +4,7 @@ Vectors are compared within their label. Scaled to length one, two vectors of co
 sqrt(2 - 2c) apart, so "cosine at least c" is a range query in a metric space. Pivots divide each
 label's vectors into cells by the nearest pivot. A vector also goes, as a guest, to every other cell
 whose vectors the triangle inequality allows within range, and each cell then finds the links of its own
-vectors without the rest.
+vectors without the rest. A cell that receives many vectors is compared in blocks, one pair of blocks at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from cohortspark.session import checkpoint
 
 CELL_ROWS = 4096       # vectors at home in a cell, about
 MAX_PIVOTS = 4096      # pivots of all labels together, at most: they travel to every task
+BLOCK_ROWS = 16384     # vectors on each side of one comparison, about
+SPREAD_ROWS = 1024     # vectors dealt out to cells at a time
 SLACK = 1e-9           # keeps rounding in a distance from hiding a neighbour
 
 
@@ -47,20 +49,23 @@ def cells_in_reach(v: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.
     return home, near
 
 
-def cell_links(v: np.ndarray, copies: np.ndarray, home: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector at home, the number of other vectors linked to it, copies counted; and for every
-    vector of the cell the first one that links within the cell lead to."""
-    own, label, counts = np.flatnonzero(home), np.arange(len(v)), []
+def cell_links(v: np.ndarray, copies: np.ndarray, home: np.ndarray, other: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector at home, the number of vectors among the others linked to it, copies counted and itself
+    left out; and for every vector the first one that these links lead to. A vector can be both."""
+    own, against, label, counts = np.flatnonzero(home), np.flatnonzero(other), np.arange(len(v)), []
     for at in range(0, len(own), 512):
         part = own[at:at + 512]
-        linked = v[part] @ v.T >= cosine
-        linked[np.arange(len(part)), part] = True
-        counts.append(linked @ copies - 1)
+        linked = (v[part] @ v[against].T >= cosine) | (part[:, None] == against)
+        counts.append(linked @ copies[against] - other[part])
         x, y = np.nonzero(linked)
-        label = least_linked(len(v), part[x], y, label)
+        label = least_linked(len(v), part[x], against[y], label)
     return np.concatenate(counts) if counts else np.zeros(0, np.int64), label
 
 
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
 def near_embeddings(rows: DataFrame, cosine: float = 0.98, vec_id: str = "vec_id", embedding: str = "embedding",
                     label: str = "label") -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``rows``.
@@ -83,37 +88,70 @@ def near_embeddings(rows: DataFrame, cosine: float = 0.98, vec_id: str = "vec_id
     pivots = _pivots(distinct)
     reach = float(np.sqrt(2 - 2 * cosine))
 
-    def spread(batches):
+    def reached(batches):
+        """Parts of each batch with one block: its vectors' home cells, and all pairs of a vector and a cell in reach."""
         for batch in batches:
-            blocks = batch.column(0).to_pylist()
-            for block in sorted({tuple(b.values()) for b in blocks}, key=repr):
-                at = np.array([i for i, b in enumerate(blocks) if tuple(b.values()) == block])
-                part = batch.take(pa.array(at))
-                v = unit_rows(np.array(part.column(1).to_pylist()))
-                own = pivots.get(block)
-                home, near = cells_in_reach(v, own, reach) if own is not None else (np.zeros(len(v), int), np.ones((len(v), 1), bool))
-                x, cell = np.nonzero(near)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(x)), pa.array(cell, pa.int32()), pa.array(home[x] == cell),
-                     part.column(2).take(pa.array(x)), part.column(3).take(pa.array(x)), part.column(1).take(pa.array(x))],
-                    ["block", "cell", "home", "node", "copies", "v"])
+            for start in range(0, batch.num_rows, SPREAD_ROWS):
+                rows = batch.slice(start, SPREAD_ROWS)
+                blocks = [tuple(b.values()) for b in rows.column(0).to_pylist()]
+                for block in sorted(set(blocks), key=repr):
+                    part = rows.take(pa.array([i for i, b in enumerate(blocks) if b == block]))
+                    own = pivots.get(block)
+                    if own is None:
+                        home, near = np.zeros(part.num_rows, int), np.ones((part.num_rows, 1), bool)
+                    else:
+                        home, near = cells_in_reach(unit_rows(_matrix(part.column(1))), own, reach)
+                    yield block, part, home, *np.nonzero(near)
+
+    def sizes(batches):
+        for _, part, home, x, cell in reached(batches):
+            cells, at = np.unique(cell, return_inverse=True)
+            first = part.column(0).take(pa.array(np.zeros(len(cells), int)))
+            yield pa.RecordBatch.from_arrays([first, pa.array(cells, pa.int32()), pa.array(np.bincount(at[home[x] == cell], minlength=len(cells))),
+                                              pa.array(np.bincount(at))], ["block", "cell", "own", "everyone"])
+
+    kind = distinct.schema["block"].dataType.simpleString()
+    vectors = distinct.select("block", "v", "node", "copies", F.pmod(F.xxhash64("node"), F.lit(1 << 40)).alias("salt"))
+    large = vectors.mapInArrow(sizes, f"block {kind}, cell int, own long, everyone long").groupBy("block", "cell") \
+        .agg(F.sum("own").alias("own"), F.sum("everyone").alias("everyone")).filter(F.col("everyone") > BLOCK_ROWS).collect()
+    # Blocks of the vectors at home, and of all vectors, in cells that need more than one.
+    blocks_of = {(tuple(r.block), r.cell): (-(-r.own // BLOCK_ROWS) or 1, -(-r.everyone // BLOCK_ROWS)) for r in large}
+
+    def spread(batches):
+        for block, part, home, x, cell in reached(batches):
+            salt = part.column(4).to_numpy()
+            split = np.array([blocks_of.get((block, c), (1, 1)) for c in range(cell.max() + 1)])[cell]
+            mine, theirs = salt[x] % split[:, 0], salt[x] // split[:, 0] % split[:, 1]
+            at_home = home[x] == cell
+            # Every vector meets all blocks at home; a vector at home also meets all blocks of the others.
+            for i in range(split[:, 0].max()):
+                for j in range(split[:, 1].max()):
+                    own, other = at_home & (mine == i) & (j < split[:, 1]), (theirs == j) & (i < split[:, 0])
+                    sent = np.flatnonzero(own | other)
+                    for start in range(0, len(sent), 8 * SPREAD_ROWS):
+                        some = sent[start:start + 8 * SPREAD_ROWS]
+                        row = pa.array(x[some])
+                        yield pa.RecordBatch.from_arrays(
+                            [part.column(0).take(row), pa.array(cell[some], pa.int32()), pa.array(np.full(len(some), i), pa.int32()),
+                             pa.array(np.full(len(some), j), pa.int32()), pa.array(own[some]), pa.array(other[some]),
+                             part.column(2).take(row), part.column(3).take(row), part.column(1).take(row)],
+                            ["block", "cell", "i", "j", "home", "other", "node", "copies", "v"])
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
         home, node = table["home"].to_numpy(), table["node"].to_numpy()
-        counts, least = cell_links(unit_rows(np.array(table["v"].to_pylist())), table["copies"].to_numpy(), home, cosine)
+        v = unit_rows(_matrix(table["v"].combine_chunks()))
+        counts, least = cell_links(v, table["copies"].to_numpy(), home, table["other"].to_numpy(), cosine)
         others = np.flatnonzero(least != np.arange(len(node)))
         return pa.table({"node": np.concatenate([node[home], node[others]]),
                          "n_links": pa.array(np.concatenate([counts, np.zeros(len(others), np.int64)]),
                                              mask=np.arange(len(counts) + len(others)) >= len(counts)),
                          "other": pa.array(np.concatenate([node[home], node[least[others]]]))})
 
-    kind = distinct.schema["block"].dataType.simpleString()
-    found = checkpoint(distinct.select("block", "v", "node", "copies")
-                       .mapInArrow(spread, f"block {kind}, cell int, home boolean, node long, copies long, v array<double>")
-                       .groupBy("block", "cell").applyInArrow(link, "node long, n_links long, other long"))
+    found = checkpoint(vectors.mapInArrow(spread, f"block {kind}, cell int, i int, j int, home boolean, other boolean, node long, copies long, v array<double>")
+                       .groupBy("block", "cell", "i", "j").applyInArrow(link, "node long, n_links long, other long"))
     groups = checkpoint(components(found.filter("n_links is null").select("node", "other")))
-    named = distinct.join(found.filter("n_links is not null").select("node", "n_links"), "node") \
+    named = distinct.join(found.filter("n_links is not null").groupBy("node").agg(F.sum("n_links").alias("n_links")), "node") \
         .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
     classes = named.join(ids, "component").select("block", "v", "n_links", "component_id")

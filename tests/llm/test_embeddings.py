@@ -33,6 +33,21 @@ def test_links_match_all_pairs(spark, cell_rows):
     assert linked.sum() > 200
 
 
+def test_a_large_near_group_is_compared_in_bounded_blocks(spark, monkeypatch):
+    whole = embeddings.cell_links
+
+    def bounded(v, *more):
+        assert len(v) <= 160, "one task holds too much of the group"
+        return whole(v, *more)
+
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 100)
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 50, raising=False)
+    monkeypatch.setattr(embeddings, "cell_links", bounded)
+    v = 1 + np.random.default_rng(3).normal(size=(400, 6)) * .01
+    rows = spark.createDataFrame([(i, x, 0) for i, x in enumerate(v.tolist())], "vec_id long, embedding array<double>, label int")
+    assert {tuple(r) for r in embeddings.near_embeddings(rows).collect()} == {(i, 399, 0, i == 0) for i in range(400)}
+
+
 def test_empty_table(spark):
     assert embeddings.near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
