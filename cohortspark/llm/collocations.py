@@ -24,7 +24,7 @@ from cohortspark.session import checkpoint
 LEADS = ["word", "lead1", "lead2", "lead3"]
 COUNTERS = 1 << 25         # in all; a task holds 4 bytes for each
 BLOCK = 1 << 20            # counters in a row between tasks
-WINDOWS_AT_ONCE = 4_000_000
+WINDOWS_AT_ONCE = 1_000_000  # words that a task holds, about
 ROWS_AT_ONCE = 100_000
 SLICE = 1 << 20            # bytes of a text that are split at once, about
 NO_LANG = "und"
