@@ -137,6 +137,7 @@ def count_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                     except StopIteration:
                         step = None
                 table = pa.table(dict(zip(LEADS, columns[:, ids > 0]))).group_by(LEADS, use_threads=False).aggregate([([], "count_all")])
+                table = table.sort_by([(c, "ascending") for c in LEADS])  # neighbours that begin alike take less room on their way
                 for part in table.to_batches(max_chunksize=ROWS_AT_ONCE):
                     yield pa.record_batch({"lang": pa.array([lang] * len(part), pa.string())} |
                                           {c: spelled.take(part.column(c)) for c in LEADS} | {"n": part.column("count_all")})
