@@ -347,6 +347,27 @@ def fit_glm(df: DataFrame, y: str, xs: Sequence[str], family: str = "gaussian",
     return fit_glms(df, y, [spec], family, weight=weight)["model"]
 
 
+def leave_one_out(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
+    """``df`` with ``predicted``, the value of ``y`` from the least-squares fit to all other rows, and ``error`` = y - predicted.
+
+    One fit gives them all: leaving a row out changes its residual by 1 / (1 - leverage). Both are null where the other rows don't
+    determine the prediction. ``y`` and ``xs`` may not be null.
+    """
+    xs = list(xs)
+    sums = _pass(df.select(*[F.col(c).cast("double").alias(c) for c in [y, *xs]], F.lit(True).alias("_keep")), y, {"all": xs}, {"all": True},
+                 {"all": "_keep"}, {"all": None}, "gaussian", None)["all"]
+    # Columns on one scale, so that what is left of a dependent column is told from rounding.
+    scale = np.sqrt(np.diag(sums["m"]))
+    scale[scale == 0] = 1.0
+    inverse = np.linalg.pinv(sums["m"] / np.outer(scale, scale), rcond=1e-11, hermitian=True) / np.outer(scale, scale)
+    coef = inverse @ sums["v"]
+    x = [F.lit(1.0), *[F.col(c).cast("double") for c in xs]]
+    fitted = sum((F.lit(float(b)) * c for b, c in zip(coef, x)), F.lit(0.0))
+    own = sum((F.lit(float(inverse[i, j])) * x[i] * x[j] for i in range(len(x)) for j in range(len(x))), F.lit(0.0))
+    error = F.when(1 - own > 1e-9, (F.col(y) - fitted) / (1 - own))
+    return df.withColumn("error", error).withColumn("predicted", F.col(y) - F.col("error"))
+
+
 def leverage(fit: GlmFit, family: str) -> Column:
     """Diagonal of the weighted hat matrix, w·xᵀ(XᵀWX)⁻¹x, as a column expression."""
     inv = np.linalg.inv(fit.xtwx)

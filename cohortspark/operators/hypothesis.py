@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions import distributions as D
@@ -149,13 +150,13 @@ def correlation_tests(df: DataFrame, x: str, y: str) -> DataFrame:
                                         "lower double, upper double")
 
 
-def kendall_tau_b(df: DataFrame, x: str, y: str) -> DataFrame:
+def kendall_tau_b(df: DataFrame, x: str, y: str, count: Column | None = None) -> DataFrame:
     """Kendall's tau-b with the tie-corrected normal approximation. Pairs are counted on distinct
-    (x, y) cells by bitwise dominance counting, never by enumerating row pairs."""
-    cells = df.groupBy(x, y).agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.DISK_ONLY)
-    disc = R.dominance_counts(cells, x, y, "n", "n").first()["pairs"] or 0
+    (x, y) cells by bitwise dominance counting, never by enumerating row pairs. With ``count`` a row stands for that many."""
+    cells = df.groupBy(x, y).agg((F.count(F.lit(1)) if count is None else F.sum(count)).alias("n")).persist(StorageLevel.DISK_ONLY)
+    disc = int(R.dominance_counts(cells, x, y, "n", "n").first()["pairs"] or 0)
     neg = cells.withColumn("_ny", -F.col(y))
-    conc = R.dominance_counts(neg, x, "_ny", "n", "n").first()["pairs"] or 0
+    conc = int(R.dominance_counts(neg, x, "_ny", "n", "n").first()["pairs"] or 0)
 
     def tie_sums(col):
         # Cubes of a tie's size pass the range of long from two million rows on.
@@ -211,6 +212,57 @@ def odds_ratios(df: DataFrame, exposure: str, outcome: str) -> DataFrame:
                                         "lower double, upper double, p_value double")
 
 
+def midp_odds_ratio(a: int, b: int, c: int, d: int) -> tuple[float | None, float | None, float | None]:
+    """Median-unbiased odds ratio of the table (a, b), (c, d) and its 95% interval: where the chance of fewer than ``a``,
+    plus half that of ``a`` itself, is 0.5, 0.975 and 0.025 with all margins fixed. None where no finite ratio
+    above zero gives it.
+
+    Only counts near ``a`` are summed. At the ratios sought, those left out have no weight in double precision, so tables of
+    any size take little time.
+    """
+    low, high = max(0, a - d), min(a + b, a + c)
+    if low == high:
+        return None, None, None
+    reach = 100 + int(60 * math.sqrt(1 / sum(1 / (x + 1) for x in (a, b, c, d))))
+    x = np.arange(max(low, a - reach), min(high, a + reach) + 1, dtype=float)
+    # Log weight of each count relative to the first, but for the ratio.
+    steps = np.log(a + b - x[:-1]) + np.log(a + c - x[:-1]) - np.log(x[1:]) - np.log(d - a + x[1:])
+    weights = np.concatenate([[0.0], np.cumsum(steps)])
+    share = np.where(x < a, 1.0, np.where(x == a, 0.5, 0.0))
+
+    def below(log_ratio: float) -> float:
+        w = weights + log_ratio * x
+        w = np.exp(w - w.max())
+        return float((w * share).sum() / w.sum())
+
+    def ratio(wanted: float) -> float | None:
+        # With a at the end of its range, the chance can't pass a half.
+        if (a == low and wanted >= 0.5) or (a == high and wanted <= 0.5):
+            return None
+        lo, hi = -1.0, 1.0
+        while below(lo) < wanted:
+            lo *= 2
+        while below(hi) > wanted:
+            hi *= 2
+        for _ in range(200):
+            middle = (lo + hi) / 2
+            lo, hi = (middle, hi) if below(middle) > wanted else (lo, middle)
+        return math.exp((lo + hi) / 2)
+
+    return ratio(0.5), ratio(0.975), ratio(0.025)
+
+
+def midp_odds_ratios(df: DataFrame, level: str, event: str) -> DataFrame:
+    """``midp_odds_ratio`` of ``event`` (0/1) for each level against the first sorted one. Rows with a null count for nothing."""
+    cells = {(r[0], r[1]): r[2] for r in cell_counts(df.filter(F.col(level).isNotNull() & F.col(event).isNotNull()), level, event)}
+    levels = sorted({k[0] for k in cells})
+    rows = []
+    for lv in levels[1:]:
+        counts = [cells.get((x, y), 0) for x in (lv, levels[0]) for y in (1, 0)]
+        rows.append((lv, *counts, *midp_odds_ratio(*counts)))
+    return _rows(df.sparkSession, rows, "level string, a long, b long, c long, d long, odds_ratio double, lower double, upper double")
+
+
 def association_strength(df: DataFrame, a: str, b: str) -> tuple[int, float, int, int]:
     s = chi_square_from_cells(cell_counts(df, a, b))
     return s["n"], s["statistic"], s["r"], s["c"]

@@ -95,7 +95,9 @@ def dominance_counts(cells: DataFrame, x: str, y: str, weight_a: str, weight_b:
     # For each i-cell (bit 1, weight a) count j-cells (bit 0, weight b) with larger x in the same group.
     w_after = Window.partitionBy(*by, "_b", "_p").orderBy(F.desc(x)).rowsBetween(Window.unboundedPreceding, -1)
     g = g.withColumn("_b_after", F.coalesce(F.sum("_bb").over(w_after), F.lit(0)))
-    return g.groupBy(*by).agg(F.sum(F.col("_a") * F.col("_b_after")).alias("pairs"))
+    # From some 4 billion rows on, the number of pairs passes the range of long.
+    pairs = F.col("_a").cast("decimal(19,0)") * F.col("_b_after").cast("decimal(19,0)")
+    return g.groupBy(*by).agg(F.sum(pairs).alias("pairs"))
 
 
 def prefix_last(rows: DataFrame, order: str, value: str, out: str, n_buckets: int | None = None) -> DataFrame:

@@ -40,6 +40,27 @@ def fill_forward_backward(df: DataFrame, key: str, date_col: str, tiebreak: str,
         .drop("_prev_in", "_next_in", "_carry_fwd", "_carry_back")
 
 
+def interpolate_in_time(df: DataFrame, key: str, date_col: str, value: str, out: str = "filled", source: str = "source") -> DataFrame:
+    """Fill a missing value (null, NaN or infinite) on the straight line in time between the subject's neighbouring values.
+
+    A date's value is the mean of those measured on it, and it fills the other rows of the date. Adds ``out`` and ``source``
+    ('observed', 'interpolated', or 'none' before the first and after the last value, and for rows without a date).
+    """
+    good = F.when(F.col(value).isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf")), F.col(value))
+    days = df.filter(F.col(date_col).isNotNull()).groupBy(key, date_col).agg(F.avg(good).alias("_day"))
+    known = F.when(F.col("_day").isNotNull(), F.struct(F.col(date_col).alias("at"), F.col("_day").alias("v")))
+    w = Window.partitionBy(key).orderBy(date_col)
+    days = days.select(key, date_col, "_day",
+                       F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_a"),
+                       F.first(known, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_b"))
+    a, b = F.col("_a.v"), F.col("_b.v")
+    share = F.datediff(F.col(date_col), F.col("_a.at")) / F.datediff(F.col("_b.at"), F.col("_a.at"))
+    line = F.least(F.greatest(a * (1 - share) + b * share, F.least(a, b)), F.greatest(a, b))  # rounding may not lead outside
+    filled = F.coalesce(good, F.col("_day"), F.when(a.isNotNull() & b.isNotNull(), line))
+    kind = F.when(good.isNotNull(), "observed").when(filled.isNotNull(), "interpolated").otherwise("none")
+    return df.join(days, [key, date_col], "left").withColumn(out, filled).withColumn(source, kind).drop("_day", "_a", "_b")
+
+
 def sequence_positions(df: DataFrame, key: str, date_col: str, tiebreak: str) -> DataFrame:
     """Position of each row in its subject's (date, tiebreak) order, rows on or before its date, and
     days since the previous row (0 within the same date, NULL for the first row)."""

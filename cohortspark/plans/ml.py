@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.operators import glm as G
 from cohortspark.operators import ranks as R
+from cohortspark.operators.tree import grow_tree, prune_tree
+from cohortspark.plans import als
 from cohortspark.plans.models import DEATH_TERMS, auc_of, death_rows, model_table
 from cohortspark.plans.patients import split_label
 from cohortspark.session import checkpoint
@@ -62,6 +64,18 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("patid", F.col("leaf").cast("int").alias("leaf"), "p_died")
 
 
+def tree_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree for death within a year of the ALS diagnosis, as grown (cp 0) and pruned at cp 0.01, one row per node."""
+    parts = [als.cohort_demographics(spark, data_dir).select("patid", "age_at_dx"), als.riluzole_exposure(spark, data_dir), als.baseline_bmi(spark, data_dir)]
+    rows = als.horizon_mortality(spark, data_dir)
+    for part in parts:
+        rows = rows.join(part, "patid")
+    features = ["riluzole_dur", "riluzole_ind", "age_at_dx", "bmi"]
+    tree = grow_tree(rows.dropna(subset=["mort_1yr", *features]), "mort_1yr", features)
+    nodes = [(cp, t.node, t.feature, t.threshold, t.n, t.events) for cp in (0.0, 0.01) for t in (prune_tree(tree, cp) if cp else tree)]
+    return spark.createDataFrame(nodes, "cp double, node long, feature string, threshold double, n long, n_died long")
+
+
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests of 10, 50 and 200 Gini trees (bootstrap rows, 3 features per split, fixed seed);
     probability of death per test patient and forest size (the mean of the trees' leaf class shares)."""

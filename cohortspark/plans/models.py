@@ -7,12 +7,15 @@ IRLS on Spark aggregates; screening, stepwise moves and cross-validation folds s
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions import distributions as D
 from cohortspark.operators import glm as G
+from cohortspark.operators import profile as P
 from cohortspark.operators.hypothesis import auc_counts
 from cohortspark.plans.patients import one_hot, patient_table, sorted_levels, split_label
 from cohortspark.sources.cdm import Cdm
@@ -72,6 +75,26 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.unionByName(spark.createDataFrame(rows, out.schema))
 
 
+def profile_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile-likelihood intervals of the logistic death model's coefficients and odds ratios. A model without a finite maximum has
+    no estimates; a '_warning' row says so."""
+    fit, bounds = P.profile_intervals(death_rows(Cdm(spark, data_dir)), "died", DEATH_TERMS)
+    finite = fit.converged and not fit.separated
+    rows = []
+    for term, b, (lower, upper) in zip(fit.spec.terms, fit.coef, bounds):
+        values = [float(b) if finite else None, lower, upper]
+        rows.append((term, *values, *[None if v is None else math.exp(v) for v in values]))
+    if not finite:
+        rows.append(("_warning", *[None] * 6))
+    return spark.createDataFrame(rows, "term string, estimate double, lower double, upper double, odds_ratio double, or_lower double, or_upper double")
+
+
+def leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's mean systolic pressure as the linear model predicts it from all other patients."""
+    rows = model_table(Cdm(spark, data_dir)).filter("mean_sbp is not null and age is not null and male is not null").persist(StorageLevel.DISK_ONLY)
+    return G.leave_one_out(rows, "mean_sbp", SBP_TERMS).select("patid", F.col("mean_sbp").alias("observed"), "predicted", "error")
+
+
 def gamma_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gamma model with inverse link of follow-up days on age and sex."""
     m = model_table(Cdm(spark, data_dir)).filter((F.col("follow_days") > 0) & F.col("age").isNotNull()

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cohortspark.functions.codes import HYPERTENSION, TYPE2_DIABETES
 from cohortspark.functions.dates import valid_hhmm
 from cohortspark.operators import quality as Q
-from cohortspark.operators.scan import fill_forward_backward, sequence_positions
+from cohortspark.operators.scan import fill_forward_backward, interpolate_in_time, sequence_positions
 from cohortspark.session import checkpoint, release_path
 from cohortspark.sources.cdm import Cdm
 from cohortspark.sources.files import read_delimited, write_delimited, write_table
@@ -365,6 +365,12 @@ def carry_forward_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.select("vitalid", "patid", "wt_filled", "source")
 
 
+def interpolated_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing weights on the straight line in time between the patient's neighbouring weighings."""
+    v = Cdm(spark, data_dir).vital.select("vitalid", "patid", "measure_date", "wt")
+    return interpolate_in_time(v, "patid", "measure_date", "wt", out="wt_filled").select("vitalid", "patid", "wt_filled", "source")
+
+
 def age_band_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left-closed age bands, merged race groups and a male indicator per patient."""
     pat = patient_table(Cdm(spark, data_dir))

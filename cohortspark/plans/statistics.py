@@ -15,6 +15,7 @@ from cohortspark.functions import distributions as D
 from cohortspark.operators import describe as X
 from cohortspark.operators import hypothesis as H
 from cohortspark.operators.quality import present
+from cohortspark.plans import als
 from cohortspark.plans.patients import PATIENT_TABLE_CTE, patient_table
 from cohortspark.sources.cdm import Cdm
 
@@ -201,6 +202,12 @@ def odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.odds_ratios(pat, "race", "died")
 
 
+def midp_odds_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median-unbiased odds ratio of riluzole use by sex in the ALS cohort, with its exact mid-p interval."""
+    cohort = als.cohort_demographics(spark, data_dir).join(als.riluzole_exposure(spark, data_dir), "patid")
+    return H.midp_odds_ratios(cohort, "sex", "riluzole_ind")
+
+
 def fisher_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fisher exact and mid-p two-sided p-values for sex against death."""
     pat = patient_table(Cdm(spark, data_dir)).filter(F.col("sex").isin(*SEXES))

@@ -95,9 +95,9 @@ def concordance(df: DataFrame, time: str, status: str, risk: str) -> DataFrame:
     cells = df.groupBy(time, risk).agg(F.count(F.lit(1)).alias("n"),
                                        F.sum(F.col(status).cast("long")).alias("ev"),
                                        F.sum((1 - F.col(status)).cast("long")).alias("cen")).persist(StorageLevel.DISK_ONLY)
-    conc = R.dominance_counts(cells, time, risk, "ev", "n").first()["pairs"] or 0
+    conc = int(R.dominance_counts(cells, time, risk, "ev", "n").first()["pairs"] or 0)
     neg = cells.withColumn("_nr", -F.col(risk))
-    disc = R.dominance_counts(neg, time, "_nr", "ev", "n").first()["pairs"] or 0
+    disc = int(R.dominance_counts(neg, time, "_nr", "ev", "n").first()["pairs"] or 0)
     # Same risk, later time: prefix sums over time within each risk value.
     tr = R.prefix_sums(cells, time, ["n"], [risk])
     tied = tr.agg(F.sum(F.col("ev") * (F.col("n_total") - F.col("n_before") - F.col("n")))).first()[0] or 0
