@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +22,12 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def with_location(docs: DataFrame) -> tuple[DataFrame, Column]:
-    """``docs`` read from files, and a column with each row's file and position there."""
-    try:
-        meta = docs.metadataColumn("_metadata")
-        docs.select(meta["row_index"])
-    except AnalysisException:  # computed rows lie in no file yet
+def with_location(docs: DataFrame, from_files: bool) -> tuple[DataFrame, Column]:
+    """``docs`` read from files, and a column with each row's file and position there. Rows that aren't ``from_files`` as they are
+    are written out first: those made from one row of a file would share its place."""
+    if not from_files:
         docs = checkpoint(docs)
-        meta = docs.metadataColumn("_metadata")
+    meta = docs.metadataColumn("_metadata")
     return docs, F.struct(meta["file_path"].alias("file"), meta["row_index"].alias("row"))
 
 
@@ -55,15 +52,15 @@ def seen_digests(entries: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                     digest: Callable[[Column], Column] = sha256) -> DataFrame:
+                     digest: Callable[[Column], Column] = sha256, from_files: bool = False) -> DataFrame:
     """(doc_id, place, keep_id, group_size, kept, digest) for every row of ``docs``.
 
     Texts are equal when all their bytes are; null counts as empty. Of equal texts the row with the
     largest doc_id is kept; rows that repeat that id too are told apart by their place, and one of them
     is kept. A null id is smaller than any other. An empty table gives an empty result. Other columns
-    are not read.
+    are not read. ``from_files`` says that ``docs`` are the rows of files as they were read, which saves writing them out.
     """
-    docs, place = with_location(docs)
+    docs, place = with_location(docs, from_files)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), place.alias("place"))
     rows = rows.withColumn("digest", digest(F.col("text")))
     entries = checkpoint(rows.select("digest", "doc_id", "place"))
@@ -86,14 +83,14 @@ def _decided(rows: DataFrame) -> DataFrame:
                        F.struct("doc_id", "place").eqNullSafe(F.col("keeper")).alias("kept"), "digest")
 
 
-def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", from_files: bool = False) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
-    docs, place = with_location(docs)
-    dropped = exact_duplicates(docs, doc_id, text).filter("not kept").select(F.col("place").alias("dropped_place"))
+    docs, place = with_location(docs, from_files)
+    dropped = exact_duplicates(docs, doc_id, text, from_files=True).filter("not kept").select(F.col("place").alias("dropped_place"))
     return docs.join(dropped, place == F.col("dropped_place"), "left_anti")
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact-duplicate group of every document, and which document of it stays."""
-    found = exact_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    found = exact_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), from_files=True)
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))

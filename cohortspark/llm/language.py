@@ -24,7 +24,9 @@ UNKNOWN = 1e-9        # probability of a character that no piece holds, the same
 KEPT_WORDS = 500_000  # then the memory starts afresh
 UNDETERMINED = "und"
 
-_letters = re.compile(r"[^\W\d_]+")
+# Fractions, raised numbers and the like count as parts of words in patterns, but aren't letters.
+_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_letters = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 START = "▁"      # the vocabulary's sign for the start of a word
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -25,15 +26,34 @@ GROUP_PIECES = 100_000  # pieces packed together by one task, about
 # How this vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
+# White space as the pattern means it, in runs that would take it too much memory.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
-_encoders: dict[str, tiktoken.Encoding] = {}
+_encoders: dict[str, "TextEncoder"] = {}
 
 
-def encoder(ranks_file: str) -> tiktoken.Encoding:
-    if ranks_file not in _encoders:
+class TextEncoder:
+    def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        _encoders[ranks_file] = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+        self.split = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+        self.whole = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of ``text``. Very long runs of white space are encoded apart, cut where the pattern cuts them: before the
+        last character if text follows."""
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            last = run.end() == len(text) or text.startswith(tuple(END_OF_TEXT), run.end())
+            end = run.end() if last else run.end() - 1
+            parts += [self.split.encode_to_numpy(text[at:run.start()], allowed_special="all"), self.whole.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*parts, self.split.encode_to_numpy(text[at:], allowed_special="all")])
+
+
+def encoder(ranks_file: str) -> TextEncoder:
+    if ranks_file not in _encoders:
+        _encoders[ranks_file] = TextEncoder(ranks_file)
     return _encoders[ranks_file]
 
 
@@ -48,7 +68,7 @@ def tokenised_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end
         out = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
         encode = encoder(ranks_file)
         for d, t in zip(doc_ids, texts):
-            ids = np.append(encode.encode_to_numpy(t or "", allowed_special="all"), np.uint32(end_id))
+            ids = np.append(encode.encode(t or ""), np.uint32(end_id))
             data = ids.astype(f"<u{id_bytes}").tobytes()
             start = 0
             end = (len(ids) - 1) % capacity + 1
@@ -94,7 +114,7 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """``pieces`` (doc_id, piece, length and any other columns) with sequence_id and offset. No length may
-    exceed ``capacity``. Sequences have no gaps between their pieces, only at their end."""
+    exceed ``capacity``. ``pieces`` should lie in files, as their order there deals them out to tasks. Sequences have no gaps between their pieces, only at their end."""
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -103,7 +123,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         return pdf.assign(sequence_id=sequence * groups + pdf["_group"], offset=offset).drop(columns="_group")
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
-    return pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).groupBy("_group").applyInPandas(run, schema)
+    return pieces.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups))).groupBy("_group").applyInPandas(run, schema)
 
 
 def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:

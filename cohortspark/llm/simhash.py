@@ -177,10 +177,10 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
-                         max_bits: int = 2) -> DataFrame:
+                         max_bits: int = 2, from_files: bool = False) -> DataFrame:
     """One row of ``docs`` from each group, the one of the smallest doc_id, with all its columns. Rows that
-    repeat an id are told apart by their place in the files."""
-    docs, place = with_location(docs)
+    repeat an id are told apart by their place in the files; ``from_files`` says that ``docs`` are the rows of files as they were read."""
+    docs, place = with_location(docs, from_files)
     marked = docs.select(F.struct(F.col(doc_id).alias("id"), place.alias("place")).alias("doc_id"), F.col(text).alias("text"))
     groups = simhash_groups(marked, shingle_words=shingle_words, max_bits=max_bits)
     dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id.place").alias("dropped_place"))

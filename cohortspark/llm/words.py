@@ -12,6 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 KEPT_WORDS = 600_000  # then the memory starts afresh
+KEPT_CHARS = 48       # longer words are forgotten after their batch, so the memory stays below some 200 MB
 
 _loaded: dict[str, "WordIds"] = {}
 
@@ -40,7 +41,11 @@ class WordIds:
             new = list(set().union(*split))
         for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.ids[word] = np.array(e.ids, np.int32).tobytes()
-        return [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in split]
+        out = [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in split]
+        for word in new:
+            if len(word) > KEPT_CHARS:
+                del self.ids[word]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         if self.tokens is None:
