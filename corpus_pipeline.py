@@ -27,12 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each distinct text."""
-    return exact.drop_exact_duplicates(docs)
+    return exact.drop_exact_duplicates(docs, from_files=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group whose fingerprints of three-word shingles lie within two bits."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2)
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2, from_files=True)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
