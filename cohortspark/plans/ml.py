@@ -7,8 +7,10 @@ candidates are binned, so trees are close to, not equal to, exhaustive-search tr
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from cohortspark.operators.tree import grow_tree, prune_tree
 from cohortspark.plans import als
 from cohortspark.plans.models import DEATH_TERMS, auc_of, death_rows, model_table
 from cohortspark.plans.patients import split_label
-from cohortspark.session import checkpoint
+from cohortspark.session import checkpoint, stage_folder
 from cohortspark.sources.cdm import Cdm
 
 FEATURES = ["age", "male", "htn", "t2dm", "mean_sbp", "bmi", "n_visits"]
@@ -48,7 +50,28 @@ def _tree(train: DataFrame):
 def _forest(train: DataFrame, n: int):
     return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=n, featureSubsetStrategy="3",
                                   bootstrap=True, impurity="gini", maxDepth=12, minInstancesPerNode=1,
-                                  seed=SEED).fit(train)
+                                  seed=SEED, leafCol="leaves").fit(train)
+
+
+def tree_votes(model: RandomForestClassificationModel, rows: DataFrame, out: str = "p_died") -> DataFrame:
+    """``rows`` with the share of the forest's trees that vote for class 1. Each row's leaf in every tree comes from the
+    forest itself; what a leaf votes for is read from the saved model, whose size the forest's settings bound."""
+    path = stage_folder(rows.sparkSession)
+    model.write().save(path)
+    # Leaves are numbered from left to right, which is the order of their ids.
+    leaves = rows.sparkSession.read.parquet(f"{path}/data").filter("nodeData.leftChild < 0").select("treeID", "nodeData.id", "nodeData.prediction")
+    by_tree = leaves.groupBy("treeID").agg(F.sort_array(F.collect_list(F.struct("id", "prediction"))).alias("leaves")) \
+        .select("treeID", "leaves.prediction").collect()
+    votes = np.zeros((len(by_tree), max(len(r.prediction) for r in by_tree)))
+    for r in by_tree:
+        votes[r.treeID, :len(r.prediction)] = r.prediction
+
+    @F.pandas_udf("double")
+    def share(found: pd.Series) -> pd.Series:
+        at = np.stack(found).astype(int) if len(found) else np.zeros((0, len(votes)), int)
+        return pd.Series(votes[np.arange(len(votes)), at].mean(axis=1))
+
+    return model.transform(rows).withColumn(out, share(vector_to_array("leaves")))
 
 
 def _p_died(df: DataFrame) -> DataFrame:
@@ -78,12 +101,12 @@ def tree_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forests of 10, 50 and 200 Gini trees (bootstrap rows, 3 features per split, fixed seed);
-    probability of death per test patient and forest size (the mean of the trees' leaf class shares)."""
+    the share of trees that vote for death, per test patient and forest size."""
     rows = feature_rows(Cdm(spark, data_dir))
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     parts = []
     for n in FOREST_SIZES:
-        pred = _p_died(_forest(train, n).transform(test))
+        pred = tree_votes(_forest(train, n), test)
         parts.append(pred.select("patid", F.lit(n).alias("n_trees"), "p_died"))
     out = parts[0]
     for p in parts[1:]:

@@ -4,6 +4,7 @@ import pytest
 
 from cohortspark.plans import ml
 from cohortspark.plans.patients import split_hash
+from cohortspark.sources.cdm import Cdm
 
 
 def test_tree_probabilities_constant_within_leaf(spark, sf001):
@@ -42,3 +43,19 @@ def test_split_depends_only_on_id(spark):
     b = {r[0]: r[1] for r in df.repartition(7).select("patid", split_hash(df.patid)).collect()}
     assert a == b
     assert a[1] == (1 * 40503 + 12345) % 65536
+
+
+def test_votes_are_those_of_the_single_trees(spark, odd):
+    rows = ml.feature_rows(Cdm(spark, odd))
+    model = ml._forest(rows, 7)
+    got = ml.tree_votes(model, rows).select("features", "p_died").limit(60).collect()
+    assert len({r.p_died for r in got}) > 2
+    for r in got:
+        assert r.p_died == pytest.approx(sum(t.predict(r.features) for t in model.trees) / 7)
+
+
+def test_comparison_of_models(spark, odd):
+    got = ml.model_comparison(spark, odd).toPandas().pivot(index="model", columns="split", values=["auc", "gap", "n"])
+    assert set(got.index) == {"logistic", "tree", "forest"} and got.auc.stack().between(0, 1).all()
+    assert (got.auc.train - got.auc.test).to_numpy() == pytest.approx(got.gap.train.to_numpy()) == got.gap.test.to_numpy()
+    assert got.auc.train["forest"] > got.auc.train["tree"] >= 0.5
