@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cohortspark.operators.knn import nearest_donors
 from cohortspark.plans.imputation import knn_imputation
 from cohortspark.plans.patients import patient_table
 from cohortspark.sources.cdm import Cdm
@@ -49,3 +50,13 @@ def test_knn_matches_brute_force(spark, folder):
         else:
             assert got[pid]["bmi_imputed"] == pytest.approx(v, abs=1e-9)
             assert got[pid]["imputed"] == 1
+
+
+def test_few_cells_are_visited(spark):
+    """Most cells hold ten donors or so, and each cell visited gives up to ten to compare."""
+    rng = np.random.default_rng(5)
+    rows = [(i, float(rng.normal()) if i % 5 else None, int(rng.integers(20, 90)), float(rng.normal(130, 15)), int(rng.integers(2)), int(rng.integers(2)), "x") for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, bmi double, age int, sbp double, a int, b int, blk string")
+    met = nearest_donors(df, "id", "bmi", ["blk"], "age", "sbp", ["a", "b"]).groupBy("_rid").count().toPandas()["count"]
+    cells = len({(r[2], r[4], r[5]) for r in rows if r[1] is not None})
+    assert len(met) == 800 and met.min() >= 5 and met.mean() < cells
