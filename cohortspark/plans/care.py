@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.codes import ANTIDIABETIC_CODES, ANTIHYPERTENSIVE_CODES, LIPID_LOWERING_CODES
+from cohortspark.functions.codes import ANTIDIABETIC_CODES, ANTIHYPERTENSIVE_CODES, LIPID_LOWERING_CODES, clean_code
 from cohortspark.functions.dates import fractional_years
 from cohortspark.sources.cdm import Cdm
 
@@ -43,6 +43,16 @@ PAEDIATRIC_ADMISSIONS_SQL = """SELECT encounterid, patid, admit_date, discharge_
 FROM encounter JOIN demographic USING (patid)
 WHERE enc_type IN ('IP', 'EI') AND admit_date >= birth_date AND (admit_date - birth_date) / 365.25 < 18"""
 
+DIABETES_INCIDENCE_RATES_SQL = """WITH seen AS (SELECT patid, min(admit_date) AS f, max(admit_date) AS l FROM encounter GROUP BY patid),
+onset AS (
+  SELECT patid, min(coalesce(dx_date, admit_date)) AS o FROM diagnosis
+  WHERE upper(trim(dx)) LIKE '250%' OR upper(trim(dx)) LIKE 'E11%' GROUP BY patid),
+days AS (
+  SELECT patid, o, f + CAST(unnest(range(1, least(l, coalesce(o, l)) - f + 1)) AS INTEGER) AS d FROM seen LEFT JOIN onset USING (patid))
+SELECT CAST(year(d) AS INTEGER) AS cal_year, sex, count(*) FILTER (d = o) AS n_cases, count(*) / 365.25 AS person_years,
+       1000 * count(*) FILTER (d = o) / (count(*) / 365.25) AS rate_per_1000
+FROM days JOIN demographic USING (patid) GROUP BY ALL"""
+
 
 # --- operators ------------------------------------------------------------------------------
 
@@ -79,6 +89,19 @@ def young_inpatients(encounter: DataFrame, demographic: DataFrame, under: int =
         .select("encounterid", "patid", "admit_date", "discharge_date", "age_at_admit")
 
 
+def incidence_rates(observed: DataFrame, first: str, last: str, onset: str, by: list[str]) -> DataFrame:
+    """New cases and person-years per calendar year and ``by``, from one row per subject: at risk are the days after ``first`` up to
+    ``last`` or the ``onset``, whichever is earlier."""
+    end = F.least(last, onset)  # the one that isn't null, if only one is
+    years = F.explode(F.sequence(F.year(F.date_add(first, 1)), F.year(end))).alias("cal_year")
+    rows = observed.filter(end > F.col(first)).select(*by, first, last, onset, end.alias("_end"), years)
+    begin = F.greatest(F.date_add(first, 1), F.make_date("cal_year", F.lit(1), F.lit(1)))
+    days = F.datediff(F.least("_end", F.make_date("cal_year", F.lit(12), F.lit(31))), begin) + 1
+    case = F.coalesce((F.col(onset) == F.col("_end")) & (F.year(onset) == F.col("cal_year")), F.lit(False))
+    sums = rows.groupBy("cal_year", *by).agg(F.sum(case.cast("long")).alias("n_cases"), (F.sum(days) / 365.25).alias("person_years"))
+    return sums.withColumn("rate_per_1000", 1000 * F.col("n_cases") / F.col("person_years"))
+
+
 # --- registered jobs ------------------------------------------------------------------------
 
 def medication_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +129,13 @@ def paediatric_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient admissions of patients under 18, with age at admission."""
     cdm = Cdm(spark, data_dir)
     return young_inpatients(cdm.encounter, cdm.demographic)
+
+
+def diabetes_incidence_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New diabetes cases per 1,000 person-years by calendar year and sex. Patients are observed from their first to their last visit."""
+    cdm = Cdm(spark, data_dir)
+    seen = cdm.encounter.groupBy("patid").agg(F.min("admit_date").alias("first_visit"), F.max("admit_date").alias("last_visit"))
+    code = clean_code("dx")
+    onset = cdm.diagnosis.filter(code.startswith("250") | code.startswith("E11")).groupBy("patid").agg(F.min(F.coalesce("dx_date", "admit_date")).alias("onset"))
+    observed = seen.join(onset, "patid", "left").join(cdm.demographic.select("patid", "sex"), "patid")
+    return incidence_rates(observed, "first_visit", "last_visit", "onset", ["sex"])

@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions import distributions as D
@@ -163,6 +163,43 @@ def cox_time_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.tidy(spark)
 
 
+def exposure_episodes(df: DataFrame, time: str, status: str, start: str, exposure: str) -> DataFrame:
+    """Split follow-up where an exposure begins, for a Cox model with ``weight``: 0 up to day ``start``, 1 after it.
+
+    A subject enters the risk sets of the exposed only after the start. A third row, of weight -1 and without an event, takes the
+    subject out of those before it.
+    """
+    begins = F.coalesce(F.col(start) < F.col(time), F.lit(False))
+    later = begins & (F.col(start) > 0)
+
+    def episode(until: Column, event: Column, exposed: Column, weight: int) -> Column:
+        return F.struct(until.cast("int").alias(time), event.cast("int").alias(status), exposed.cast("int").alias(exposure), F.lit(weight).alias("weight"))
+    last = episode(F.col(time), F.col(status), begins, 1)
+    parts = F.when(later, F.array(last, episode(F.col(start), F.lit(0), F.lit(0), 1), episode(F.col(start), F.lit(0), F.lit(1), -1))).otherwise(F.array(last))
+    rest = [c for c in df.columns if c not in (time, status, start, exposure)]
+    return df.select(*rest, F.explode(parts).alias("_e")).select(*rest, "_e.*")
+
+
+def time_varying_cox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cox model of death in which riluzole counts from the day after the first prescription start on. Terms without a finite
+    estimate have nulls."""
+    cdm = Cdm(spark, data_dir)
+    first = C.drug_rows(cdm.prescribing.select("patid", "rxnorm_cui", "raw_rx_med_name", "rx_start_date"), C.RILUZOLE_CODES, "riluzole") \
+        .groupBy("patid").agg(F.min("rx_start_date").alias("first_start"))
+    index = C.als_cohort(cdm.diagnosis).select("patid", "dx_date1")
+    rows = cox_data(cdm).drop("treat").join(index, "patid").join(first, "patid", "left") \
+        .withColumn("start", F.datediff("first_start", "dx_date1")).drop("first_start", "dx_date1")
+    episodes = exposure_episodes(rows, "time", "status", "start", "treat").persist(StorageLevel.DISK_ONLY)
+    fit = V.fit_cox(episodes, "time", "status", COX_TERMS, weight="weight")
+    out = fit.tidy(spark).filter(F.col("term").isin(COX_TERMS))
+    if fit.converged:
+        return out
+    # Those that don't vary, or that ran off while the likelihood kept rising.
+    spread = episodes.agg(*[F.stddev_samp(x) for x in COX_TERMS]).first()
+    lost = [t for t, b, sd in zip(COX_TERMS, fit.coef, spread) if not sd or abs(b) * sd > 10]
+    return out.select("term", *[F.when(~F.col("term").isin(lost), F.col(c)).alias(c) for c in out.columns[1:]])
+
+
 def weighted_effect(df: DataFrame, weight: str, cluster: str) -> tuple[float, float]:
     """Hazard ratio of treat in a weighted sample with a cluster-robust standard error."""
     fit = V.fit_cox(df, "time", "status", ["treat"], weight=weight)

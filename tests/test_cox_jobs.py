@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cohortspark.operators import survival as V
 from cohortspark.plans import causal
 from cohortspark.plans import survival as S
 from cohortspark.sources.cdm import Cdm
@@ -76,3 +77,32 @@ def test_numbers_at_risk(spark, odd):
     for r in S.risk_table(spark, odd).collect():
         own = rows[rows.grp == r.grp]
         assert (r.n_risk, r.cum_events) == ((own.time >= r.t).sum(), own.status[own.time < r.t].sum())
+
+
+def test_exposure_that_begins_during_follow_up(spark):
+    """Estimates maximise a likelihood in which each subject's exposure is looked up at every death."""
+    rng = np.random.default_rng(11)
+    n = 120
+    start = np.where(rng.random(n) < .6, rng.integers(-5, 60, n).astype(float), np.nan)
+    rows = [(int(t), int(s), None if np.isnan(f) else int(f), float(x)) for t, s, f, x in zip(rng.integers(1, 50, n), rng.integers(0, 2, n), start, rng.normal(size=n))]
+    df = spark.createDataFrame(rows, "time int, status int, start int, x double")
+    fit = V.fit_cox(S.exposure_episodes(df, "time", "status", "start", "treat"), "time", "status", ["treat", "x"], weight="weight")
+    time, status, x = (np.array([r[i] for r in rows]) for i in (0, 1, 3))
+
+    def likelihood(b):
+        total = 0.0
+        for t in set(time[status == 1].tolist()):
+            lp = b[0] * (start < t) + b[1] * x
+            risk, dead = time >= t, (time == t) & (status == 1)
+            e, d = np.exp(lp), dead.sum()
+            total += lp[dead].sum() - sum(np.log(e[risk].sum() - k / d * e[dead].sum()) for k in range(d))
+        return total
+    assert fit.converged
+    assert_maximum(likelihood, fit.coef)
+
+
+def test_time_varying_job(spark, odd):
+    got = S.time_varying_cox(spark, odd).toPandas()
+    assert sorted(got.term) == sorted(S.COX_TERMS)
+    found = got.dropna()
+    assert (found.lower < found.hr).all() and (found.hr < found.upper).all()
