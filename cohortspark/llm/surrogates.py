@@ -10,7 +10,9 @@ of the same gender.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import secrets
 import unicodedata
 from functools import cache
 
@@ -244,7 +246,8 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     return map_rows(docs.select(F.col(doc_id), F.col(text)), rewrite, f"doc_id {kind}, text string, n_entities long")
 
 
-def private_documents(spark: SparkSession, data_dir: str, key: str = "surrogates") -> DataFrame:
-    """All documents with surrogates in place of personal data. Pass a secret ``key`` of your own: who knows it
-    can turn surrogates back."""
+def private_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with surrogates in place of personal data. Who knows the ``key`` can turn surrogates back, so it
+    comes from the environment variable SURROGATE_KEY, or else is drawn anew for each call."""
+    key = key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
     return replace_personal_data(spark.read.parquet(f"{data_dir}/documents.parquet"), key)
