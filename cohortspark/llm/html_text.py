@@ -1,14 +1,17 @@
 """Main text of web pages, by the container that the pages of a host agree on.
 
 Every page scores its containers by the prose they hold. Each container is named by its path of tags and
-classes, numbers left out, so that pages made from one template name it alike. The scores are added up per
-host, and the path that wins there is the one whose text is taken from each of the host's pages.
+classes, numbers left out, so that pages made from one template name it alike. Each page votes for its
+best container, and the path with most votes on a host is the one whose text is taken from each of the host's pages.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from cohortspark.llm.batches import map_rows
 from cohortspark.session import checkpoint
 
 _markup = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"""
-                     r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?][^>]*+>""", re.S | re.I)
+                     r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?][^>]*+>"""
+                     r"""|(<(?:/?[a-z]|[!?])[^>]*+\Z)""", re.S | re.I)  # the last: a tag that never ends, so that what follows is text
 _name = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,162 +38,250 @@ ASIDE_WORDS = set("ad ads adv advert advertisement adverts banner breadcrumb bre
                   "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 HEADER = {"header", "masthead"}  # part of the article if it stands inside one
 SAYS_WHETHER = set("has have no not with without".split())  # "has-sidebar" is no sidebar
+# Inside an article, a section may be about these ("related-work"); it is left out if it holds mostly links.
+TOPICS = set("menu modal navigation related share sharing social toolbar widget".split())
 DISCUSSION = set("comment comments disqus reply replies respond".split())
 # An element so marked is the article's wrapper if it holds so many times the prose outside of such elements: by
 # tag, by a whole name, by part of a name ("elementor-widget"), and for discussions, which outgrow their article.
-WRAPS = {"tag": float("inf"), "name": 3.0, "part": 1.0, "discussion": 20.0}
-
-
-def segments(page: str | None) -> list[tuple[str, str, bool]]:
-    """The page's text in order, without the parts that are not the article: (path of the container around it,
-    text, whether it is a link). Block boundaries and line breaks give a space."""
-    page = page or ""
-    # Tag, path of the container, the elements around it that may be no part of the article, and the articles around it.
-    stack: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]] = [("", "", (), ())]
-    marks: list[set[tuple[str, str]]] = []
-    articles: list[tuple[str, tuple[int, ...]]] = []
-    lengths: list[int] = []
-    found: list[tuple[str, str, bool, tuple[int, ...]]] = []
+WRAPS = {"tag": float("inf"), "name": 3.0, "part": 1.0, "topic": 1.0, "discussion": 20.0}
+
+
+@dataclass
+class Page:
+    """A page's text in order, without the parts that are not the article: (container around it, text, whether it is
+    a link). Containers are numbered from the outside in and have a name of tag and classes; 0 is the whole page.
+    Those with equal names all the way up are one."""
+    texts: list[tuple[int, str, bool]] = field(default_factory=list)
+    parents: list[int] = field(default_factory=lambda: [0])
+    names: list[str] = field(default_factory=lambda: [""])
+    numbers: dict[tuple[int, str], int] = field(default_factory=dict)
+
+    def enter(self, parent: int, name: str) -> int:
+        """Number of the container ``name`` within ``parent``."""
+        number = self.numbers.setdefault((parent, name), len(self.names))
+        if number == len(self.names):
+            self.parents.append(parent)
+            self.names.append(name)
+        return number
+
+    def way(self, container: int) -> list[int]:
+        """The container and those around it, from the outermost on."""
+        out = []
+        while container:
+            out.append(container)
+            container = self.parents[container]
+        return out[::-1]
+
+    def path(self, container: int) -> str:
+        return "".join("/" + self.names[c] for c in self.way(container))
+
+    def find(self, path: str | None) -> int | None:
+        """The container of that path, if the page has one."""
+        at = None if path is None else 0
+        for name in (path or "").split("/")[1:]:
+            at = self.numbers.get((at, name))
+        return at
+
+    def tag(self, container: int) -> str:
+        return self.names[container].partition(".")[0]
+
+
+@dataclass
+class Mark:
+    """An element that may be no part of the article, by its numbered place within other such elements."""
+    parent: int
+    why: frozenset[tuple[str, str]]
+    prose: int = 0
+    links: int = 0
+
+
+@dataclass
+class Article:
+    tag: str
+    parent: int
+    mark: int
+    prose: int = 0
+
+
+class Element(NamedTuple):
+    """An open element: its container, innermost mark and article, and the nearest element around it that is a block."""
+    tag: str
+    container: int
+    mark: int
+    article: int
+    link: bool
+    within: bool
+    block: int
+
+
+def read(page: str | None) -> Page:
+    """Text and containers of a page, in time that grows with its length however deeply it is nested. Block
+    boundaries and line breaks give a space."""
+    page, out = page or "", Page()
+    marks, articles = [Mark(0, frozenset())], [Article("", 0, 0)]
+    stack, opened = [Element("", 0, 0, 0, False, False, 0)], Counter()
+    found: list[tuple[int, str, bool, int]] = []
     at = 0
 
     def add(text: str) -> None:
         if text:
-            _, path, around, inside = stack[-1]
-            link = any(s[0] == "a" for s in stack)
-            found.append((path, text, link, around))
-            for i in inside:
-                lengths[i] += 0 if link else len(text.strip())
+            top, length = stack[-1], len(text.strip())
+            found.append((top.container, text, top.link, top.mark))
+            if top.link:
+                marks[top.mark].links += length
+            else:
+                marks[top.mark].prose += length
+                articles[top.article].prose += length
+
+    def close(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
 
     for m in _markup.finditer(page):
+        if m[5]:
+            break
         add(html.unescape(page[at:m.start()]))
         at, tag = m.end(), (m[3] or "").lower()
         if tag and tag not in INLINE:
             add(" ")
         if tag and m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag and tag not in EMPTY:
-            for i in range(len(stack) - 1, 0, -1):
-                if tag in ENDS.get(stack[i][0], ()):
-                    del stack[i:]
-                    break
-                if stack[i][0] not in INLINE:
-                    break
-            _, path, around, inside = stack[-1]
-            path, marked = _opened(tag, m[4], path)
+            if tag in ENDS.get(stack[stack[-1].block].tag, ()):
+                close(stack[-1].block)
+            _, container, mark, article, link, within, block = stack[-1]
+            classes, why = _opened(tag, m[4], within)
+            if tag in CONTAINERS:
+                container = out.enter(container, tag + classes)
             if tag in ("article", "main"):
-                if not any(how == "discussion" for _, how in marked):
-                    inside += (len(articles),)
-                    articles.append((tag, around))
-                    lengths.append(0)
-            elif marked and tag not in ("html", "body"):
-                around += (len(marks),)
-                marks.append(marked)
-            stack.append((tag, path, around, inside))
+                within = True
+                if not any(how == "discussion" for _, how in why):
+                    articles.append(Article(tag, article, mark))
+                    article = len(articles) - 1
+            elif why and tag not in ("html", "body"):
+                marks.append(Mark(mark, frozenset(why)))
+                mark = len(marks) - 1
+            stack.append(Element(tag, container, mark, article, link or tag == "a", within, block if tag in INLINE else len(stack)))
+            opened[tag] += 1
     add(html.unescape(page[at:]))
-    if not marks:
-        return [f[:3] for f in found]
-    out = _asides(found, marks, [(*a, n) for a, n in zip(articles, lengths)])
-    return [f[:3] for f in found if out.isdisjoint(f[3])]
+    aside = _asides(marks, articles)
+    out.texts = [(container, text, link) for container, text, link, mark in found if not aside[mark]]
+    return out
 
 
-def _opened(tag: str, attributes: str, path: str) -> tuple[str, set[tuple[str, str]]]:
-    """The container's path within the element, and what marks the element as no part of the article."""
+def _opened(tag: str, attributes: str, within: bool) -> tuple[str, set[tuple[str, str]]]:
+    """The element's classes, numbers left out, and what marks it as no part of the article; ``within`` says
+    whether it stands inside one."""
     names = {k.lower(): (a or b or c).lower() for k, a, b, c in _name.findall(attributes)} if "=" in attributes else {}
-    within = "/article" in path or "/main" in path
     marked = {(tag, "part" if tag == "form" else "tag")} if tag in ASIDE_TAGS or (tag == "header" and not within) else set()
     for name in " ".join(names.values()).split():
         before = ""
         for word in re.finditer("[a-z]+", name):
             if (word[0] in ASIDE_WORDS or (word[0] in HEADER and not within)) and before not in SAYS_WHETHER:
-                marked.add((name[:word.end()], "discussion" if word[0] in DISCUSSION else "name" if word[0] == name else "part"))
+                how = "discussion" if word[0] in DISCUSSION else "name" if word[0] == name else \
+                    "topic" if within and word[0] in TOPICS else "part"
+                marked.add((re.sub(r"\d+", "0", name[:word.end()]), how))
                 break
             before = word[0]
-    if tag in CONTAINERS:
-        classes = "".join("." + re.sub(r"\d+", "0", c) for c in names.get("class", "").split())
-        path = f"{path}/{tag}{classes}"
-    return path, marked
-
-
-def _asides(found: list[tuple[str, str, bool, tuple[int, ...]]], marks: list[set[tuple[str, str]]],
-            articles: list[tuple[str, tuple[int, ...], int]]) -> set[int]:
-    """Marked elements that are indeed no part of the article. Those around the page's main element or longest
-    article are wrappers, and so are those that hold most of the prose."""
-    prose: dict[tuple[int, ...], int] = {}
-    for _, text, link, around in found:
-        prose[around] = prose.get(around, 0) + (0 if link else len(text.strip()))
-    out = set(range(len(marks)))
+    return "".join("." + re.sub(r"\d+", "0", c).replace("/", "") for c in names.get("class", "").split()), marked
+
+
+def _asides(marks: list[Mark], articles: list[Article]) -> list[bool]:
+    """For each mark, whether what it holds is indeed no part of the article. Marked elements around the page's main
+    element or longest article are wrappers, and so are those that hold most of the prose."""
+    out = [i > 0 for i in range(len(marks))]
+    held_links, held_prose = [m.links for m in marks], [m.prose for m in marks]
+    for i in range(len(marks) - 1, 0, -1):
+        held_links[marks[i].parent] += held_links[i]
+        held_prose[marks[i].parent] += held_prose[i]
+        if all(how == "topic" for _, how in marks[i].why):
+            out[i] = held_links[i] > held_prose[i]
+    for a in articles[:0:-1]:
+        articles[a.parent].prose += a.prose
     for kind in ("main", "article"):
-        _, around, length = max((a for a in articles if a[0] == kind), key=lambda a: a[2], default=("", (), 0))
-        if length and (kind == "main" or 2 * length >= prose.get((), 0)):
-            out.difference_update(around)
+        longest = max((a for a in articles if a.tag == kind), key=lambda a: a.prose, default=articles[0])
+        if longest.tag and longest.prose and (kind == "main" or 2 * longest.prose >= marks[0].prose):
+            around = longest.mark
+            while around:
+                out[around], around = False, marks[around].parent
     wrappers: set[tuple[str, str]] = set()
     while True:
-        outside, held = 0, {}
-        for around, length in prose.items():
-            first = next((i for i in around if i in out), None)
-            if first is None:
-                outside += length
+        outside, held, first = 0, Counter(), [0] * len(marks)  # by the outermost element that is left out
+        for i, m in enumerate(marks):
+            first[i] = first[m.parent] or (i if out[i] else 0)
+            if first[i]:
+                held[marks[first[i]].why] += m.prose
             else:
-                held[frozenset(marks[first])] = held.get(frozenset(marks[first]), 0) + length
-        more = [m for m, length in held.items() if length > outside * max(WRAPS[how] for _, how in m)]
+                outside += m.prose
+        more = [why for why, length in held.items() if length > outside * max(WRAPS[how] for _, how in why)]
         if not more:
-            return out
-        wrappers |= max(more, key=lambda m: (held[m], sorted(m)))
-        out = {i for i in out if not marks[i] <= wrappers}
+            return [f > 0 for f in first]
+        wrappers |= max(more, key=lambda why: (held[why], sorted(why)))
+        out = [o and not m.why <= wrappers for o, m in zip(out, marks)]
+
+
+def scores(page: Page) -> list[float]:
+    """Prose by container, links not counted. A container also has most of what its inner ones hold, so it wins
+    where several of them share the article."""
+    total = [0.0] * len(page.names)
+    for container, text, link in page.texts:
+        total[container] += 0 if link else len(text.strip())
+    for c in range(len(total) - 1, 0, -1):
+        total[page.parents[c]] += 0.7 * total[c]
+    return [v * (2 if page.tag(c) in ("article", "main") else 1) for c, v in enumerate(total)]
 
 
-def scores(found: list[tuple[str, str, bool]]) -> dict[str, float]:
-    """Prose by container path, links not counted. A container also has most of what its inner ones hold, so
-    it wins where several of them share the article."""
-    total: dict[str, float] = {}
-    for path, text, link in found:
-        total[path] = total.get(path, 0.0) + (0 if link else len(text.strip()))
-        while path:
-            path = path.rpartition("/")[0]
-            total.setdefault(path, 0.0)
-    for path in sorted(total, key=lambda p: -p.count("/")):
-        if path:
-            total[path.rpartition("/")[0]] += 0.7 * total[path]
-    return {p: v * (2 if p.rpartition("/")[2].split(".")[0] in ("article", "main") else 1) for p, v in total.items()}
+def best_container(total: list[float]) -> int | None:
+    """The container of the highest score, the first of several; None for a page without prose."""
+    best = max(range(len(total)), key=total.__getitem__)
+    return best if total[best] else None
 
 
-def best_path(total: dict[str, float]) -> str | None:
-    return min(total, key=lambda p: (-total[p], p)) if any(total.values()) else None
+def best_path(html_page: str | None) -> str | None:
+    page = read(html_page)
+    best = best_container(scores(page))
+    return None if best is None else page.path(best)
 
 
-def whole_article(found: list[tuple[str, str, bool]], path: str) -> str:
-    """The outermost container around ``path`` that adds only text of the article: all of an article element,
+def whole_article(page: Page, container: int) -> int:
+    """The outermost container around ``container`` that adds only text of the article: all of an article element,
     else what has no more links than prose. The body adds at most text directly in it, and none to an article element."""
-    steps = path.split("/")
-    article = next((i for i, s in enumerate(steps) if s.split(".")[0] == "article"), 0)
-    if article:
-        path = "/".join(steps[:article + 1])
-    core = path
-    while up := path.rpartition("/")[0]:
-        added = [(p, len(t.strip()), link) for p, t, link in found if (p == up or p.startswith(up + "/")) and p != core
-                 and not p.startswith(core + "/")]
-        links = sum(n for _, n, link in added if link)
-        page = up.rpartition("/")[2].split(".")[0] in ("html", "body")
-        if 2 * links > sum(n for _, n, _ in added) or (page and (article or any(n and p != up for p, n, _ in added))):
+    article = next((c for c in page.way(container) if page.tag(c) == "article"), None)
+    own, links = [0] * len(page.names), [0] * len(page.names)
+    for c, text, link in page.texts:
+        own[c] += len(text.strip())
+        links[c] += len(text.strip()) if link else 0
+    size = own.copy()
+    for c in range(len(size) - 1, 0, -1):
+        size[page.parents[c]] += size[c]
+        links[page.parents[c]] += links[c]
+    core = container = article or container
+    while up := page.parents[container]:
+        added = size[up] - size[core]
+        outermost = page.tag(up) in ("html", "body")
+        if 2 * (links[up] - links[core]) > added or (outermost and (article or added > own[up])):
             break
-        path = up
-    return path
+        container = up
+    return container
 
 
-def main_text(page: str | None, host_path: str | None) -> str:
+def main_text(html_page: str | None, host_path: str | None) -> str:
     """Text of the article around the host's path; around the page's own best container if the page has no such
     path, or under a quarter of its best container's score there."""
-    found = segments(page)
-    total = scores(found)
-    path = best_path(total)
-    if path is None:
+    page = read(html_page)
+    total = scores(page)
+    best = best_container(total)
+    if best is None:
         return ""
-    if total.get(host_path, 0.0) >= total[path] / 4:
-        path = host_path
-    path = whole_article(found, path)
-    return " ".join("".join(t for p, t, _ in found if p == path or p.startswith(path + "/")).split())
+    there = page.find(host_path)
+    if there is not None and total[there] >= total[best] / 4:
+        best = there
+    top = whole_article(page, best)
+    inside = [False] * len(page.names)
+    for c, parent in enumerate(page.parents):
+        inside[c] = c == top or inside[parent]
+    return " ".join("".join(text for c, text, _ in page.texts if inside[c]).split())
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -199,7 +291,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(page).alias("html"), host.alias("host"))
     votes = map_rows(rows.filter("host <> ''").select("host", "html"),
-                     lambda hosts, pages: {"host": hosts, "path": [best_path(scores(segments(p))) for p in pages]},
+                     lambda hosts, pages: {"host": hosts, "path": [*map(best_path, pages)]},
                      "host string, path string")
     counted = votes.filter("path is not null").groupBy("host", "path").agg(F.count("*").alias("n"))
     winners = checkpoint(counted.groupBy("host").agg(F.max(F.struct("n", "path")).alias("most")).select("host", "most.path"))
