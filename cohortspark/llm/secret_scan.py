@@ -11,6 +11,7 @@ import json
 import math
 import os
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,22 @@ KINDS = ["assign", "access", "hex", "guess"]
 CREDENTIAL = re.compile(r"""(?:(?i:pass(?:word|wd|phrase|code)|pwd|secret(?:key)?|token|api[_-]?key|credential|passwort|kennwort|contraseña|mot\x20de\x20passe)"""
                         r"""|(?<!(?i:com))(?<!(?i:sur))(?<!(?i:tres))(?<!(?i:by))(?i:pass|login)"""
                         r"""|(?:(?<![^\W\d_])|(?<=[a-z])(?=[A-Z]))(?i:pin|auth|clave))"""
-                        r"""(?i:s?)(?!(?<=[^\W\d_A-Z])[^\W\d_A-Z]|(?<=[A-Z])[^\W\d_])[\w.-]*+["']?\]?\x20*[:=]+>?\x20*"""
-                        r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']+))""")
+                        r"""(?i:s?)(?!(?<=[^\W\d_A-Z])[^\W\d_A-Z]|(?<=[A-Z])[^\W\d_])""")
+REST = re.compile(r"[\w.-]*")  # of the identifier
+VALUE = re.compile(r"""["']?\]?\x20*[:=]+>?\x20*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["']?([^\s"']+))""")
 MIN_VALUE = 6
 MIN_GUESSES = 8.0  # decimal logarithm: 10^8 guesses
 
-KEYBOARD = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz"]
+# Rows of keys one below the other, and the alphabet: a walk goes from neighbour to neighbour.
+KEYBOARD = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"]
+ALPHABET = ["abcdefghijklmnopqrstuvwxyz"]
+STEPS = {(0, 1), (0, -1), (1, 0), (-1, 0), (1, -1), (-1, 1)}
+LONGEST_SPAN = 26  # of words and walks; longer walks are several
 DATE = re.compile(r"(?:19|20)\d\d|\d{1,2}[-/.]\d{1,2}[-/.](?:\d{4}|\d\d)|\d{4}[-/.]\d{1,2}[-/.]\d{1,2}"
                   r"|(?:0[1-9]|[12]\d|3[01])(?:0[1-9]|1[0-2])(?:19|20)\d\d|(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])")
 DATE_GUESSES = math.log10(365 * 120)
 REPEAT = re.compile(r"(.{1,8}?)\1+")
-_WALKS = {w: i for row in KEYBOARD for line in (row, row[::-1]) for n in range(3, len(line) + 1)
-          for i in range(len(line) - n + 1) for w in [line[i:i + n]]}
+_places = [{c: (row, i) for row, keys in enumerate(rows) for i, c in enumerate(keys)} for rows in (KEYBOARD, ALPHABET)]
 
 
 def word_ranks(tokenizer_file: str) -> dict[str, int]:
@@ -55,6 +60,22 @@ def _per_character(value: str) -> float:
     return math.log10(sum(n for test, n in kinds if any(map(test, value))) or 100)
 
 
+def walks(low: str, start: int) -> Iterator[tuple[int, float]]:
+    """(end, decimal logarithm of the guesses) of walks of three and more keys from ``start`` on. A straight one is
+    told by its first key, direction and length; every turn by its place and new direction, too."""
+    for places in _places:
+        before, turns = None, 0
+        for end in range(start + 2, min(start + LONGEST_SPAN, len(low)) + 1):
+            a, b = places.get(low[end - 2]), places.get(low[end - 1])
+            step = (b[0] - a[0], b[1] - a[1]) if a and b else None
+            if step not in STEPS:
+                break
+            turns += before not in (None, step)
+            before = step
+            if end - start >= 3:
+                yield end, math.log10(80 * (end - start)) + turns * math.log10(len(STEPS) * (end - start))
+
+
 def guesses(value: str, ranks: dict[str, int]) -> float:
     """Decimal logarithm of the fewest guesses that reach ``value``, over all ways to cut it into spans."""
     low, single = value.lower(), _per_character(value)
@@ -65,29 +86,38 @@ def guesses(value: str, ranks: dict[str, int]) -> float:
         times = (m.end() - m.start()) // len(m[1])
         spans.setdefault(m.end(), []).append((m.start(), len(m[1]) * single + math.log10(times)))
     for start in range(len(low)):
-        for end in range(start + 3, min(start + 26, len(low)) + 1):
-            part = low[start:end]
-            capitals = 0.0 if value[start:end] == part else math.log10(2)
-            if part in ranks:
-                spans.setdefault(end, []).append((start, math.log10(1 + ranks[part]) + capitals))
-            if part in _WALKS:
-                spans.setdefault(end, []).append((start, math.log10(80 * len(part)) + capitals))
+        known = [(end, math.log10(1 + ranks[part])) for end in range(start + 3, min(start + LONGEST_SPAN, len(low)) + 1)
+                 if (part := low[start:end]) in ranks]
+        for end, cost in (*known, *walks(low, start)):
+            capitals = 0.0 if value[start:end] == low[start:end] else math.log10(2)
+            spans.setdefault(end, []).append((start, cost + capitals))
     best = [0.0]
     for end in range(1, len(value) + 1):
         best.append(min([best[-1] + single, *(best[start] + cost for start, cost in spans.get(end, ()))]))
     return best[-1]
 
 
+def credentials(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the values that follow a credential's name. Each identifier is read once, however many such
+    words it has."""
+    at = 0
+    while name := CREDENTIAL.search(text, at):
+        end = REST.match(text, name.end()).end()
+        if value := VALUE.match(text, end):
+            yield value.span(value.lastindex)
+            at = value.end()
+        else:
+            at = max(name.end(), end - len("mot"))  # the first word of a name with spaces may end the identifier
+
+
 def find(text: str | None, ranks: dict[str, int]) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, start of the value) of every secret, by start and kind; ends are exclusive."""
     text = text or ""
     found = []
     if ":" in text or "=" in text:
         found += [("assign", m.start(), m.end(), m.start(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        for m in CREDENTIAL.finditer(text):
-            value = m[m.lastindex]
-            if len(value) >= MIN_VALUE and guesses(value, ranks) >= MIN_GUESSES:
-                found.append(("guess", m.start(m.lastindex), m.end(m.lastindex), m.start(m.lastindex)))
+        found += [("guess", start, end, start) for start, end in credentials(text)
+                  if end - start >= MIN_VALUE and guesses(text[start:end], ranks) >= MIN_GUESSES]
     if "AKIA" in text:
         found += [("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
@@ -106,7 +136,8 @@ def mask(text: str, spans: list[tuple[str, int, int, int]], by: str = "[secret]"
 
 def secret_spans(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, spans) for every row of ``docs``: kind, start and end of each secret in characters. A null or
-    empty text has none. Other columns are not read."""
+    empty text has none. A repeated row is repeated in the result, and an empty table gives an empty one. Other columns
+    are not read."""
     kind = docs.schema[doc_id].dataType.simpleString()
     ranks: dict[str, int] = {}
 
