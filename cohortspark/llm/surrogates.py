@@ -1,6 +1,7 @@
 """Personal data replaced by surrogates that look alike and stay consistent.
 
-E-mail addresses, phone and card numbers, IP addresses and named people are found in whole texts. Each value
+E-mail addresses, phone, card, bank account and identity numbers, IP addresses and named people are found in whole
+texts. Dates, years, amounts and other plain numbers stay: a number is personal only by its shape, its check digits or the word before it. Each value
 goes through a keyed permutation that maps a letter to a letter of the same script and case, a vowel to a
 vowel and a digit to a digit, so format and type remain, different values stay different, and one value has
 one surrogate wherever it stands. The permutation leaves no value as it is. Given names are exchanged for others
@@ -14,7 +15,9 @@ import os
 import re
 import secrets
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
+from ipaddress import AddressValueError, IPv6Address
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +33,19 @@ GENDER = dict.fromkeys("Mrs Ms Miss Frau Señora Madame Mme Mlle".split(), "f")
 PARTICLES = set("al bin da de del della den der des di do dos du el ibn la las le los san ten ter van von y zu zum zur".split())
 _given = {name.lower(): (pool, i) for pool in (FEMALE, MALE) for i, name in enumerate(pool)}
 
-EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+")
 NUMBER = re.compile(r"(?<![\w.])\+?\(?\d(?:[ ().-]{0,2}\d){6,18}(?![\w]|\.\d)")
+# A number is a person's with a country code, after one of these words, or in one of the forms below.
+OWNED = re.compile(r"""\b(?:phone|telephone|tel|call|fax|mobile|cell|whatsapp|sms|ssn|social\x20security|passport|card|account|telefon|handy|mobil"""
+                   r"""|konto|ausweis|téléphone|portable|compte|carte|teléfono|móvil|cuenta|tarjeta)\.?(?:\x20(?:number|no|nr|nummer|número|numéro)\.?)?"""
+                   r"""(?:\x20(?:is|me|at|on|ist|est|es))*\x20?[:#=]?\x20*\Z""", re.I)
+FORMS = re.compile(r"""(?<!\d)(?<!\d[.-])(?:(?P<card>\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{1,7}|\d{4}([ -])\d{6}\3\d{5})"""
+                   r"""|\(\d{3}\)\x20?\d{3}[ .-]\d{4}|\d{3}([.-])\d{3}\4\d{4}|\d{3}-\d\d-\d{4}"""  # North American phones, social security
+                   r"""|\(?0(?!\.)\d{1,4}\)?[ -](?:\d[ -]?){5,8}\d)(?![.-]?\d)""")  # phones with an area code
+DATE = re.compile(r"(?:\d{1,2}[ .-]){2}(?:19|20)\d\d(?!\d)|(?:19|20)\d\d([ .-]?)[01]\d\1[0-3]\d(?!\d)")
+YEARS = re.compile(r"(?:(?:19|20)\d\d[ -]?)+")
+IBAN = re.compile(r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b", re.A)
+IP6 = re.compile(r"(?<![\w:.])(?:[\da-f]{0,4}:){2,7}[\da-f]{1,4}(?![\w:])", re.I | re.A)
 IP = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 WORD = re.compile(r"[^\W\d_]+")
 NAME = re.compile(r"\b(%s)\.? ((?:[^\W\d_a-z][^\W\d_]+)(?:[ -][^\W\d_a-z][^\W\d_]+){0,2})" % "|".join(TITLES))
@@ -133,6 +147,67 @@ def _number(value: str, key: str) -> str:
     return re.sub(r"\d", lambda _: next(put), value)
 
 
+def numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of phone, card and identity numbers."""
+    for m in NUMBER.finditer(text):
+        if DATE.match(m[0]):
+            continue
+        if m[0][0] == "+" or OWNED.search(text[max(0, m.start() - 40):m.start()]):
+            yield m.span()
+            continue
+        for form in FORMS.finditer(text, *m.span()):
+            digits = re.sub(r"\D", "", form[0])
+            if not form["card"] or (digits[0] in "23456" and _luhn(digits[:-1]) == int(digits[-1]) and not YEARS.fullmatch(form[0])):
+                yield form.span()
+
+
+def _check_digits(country: str, account: str) -> str:
+    """The two digits that complete an international bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
+
+
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of bank account numbers whose check digits are right. Capitals after one may look like part of it."""
+    for m in IBAN.finditer(text):
+        value = m[0]
+        while len(value) > 14:
+            plain = value.replace(" ", "")
+            if _check_digits(plain[:2], plain[4:]) == plain[2:4]:
+                yield m.start(), m.start() + len(value)
+                break
+            value = value.rpartition(" ")[0]
+
+
+def _iban(value: str, key: str) -> str:
+    """Country and spacing stay, and the check digits fit the new account."""
+    plain = value.replace(" ", "")
+    account = permute(plain[4:], key)
+    put = iter(plain[:2] + _check_digits(plain[:2], account) + account)
+    return "".join(c if c == " " else next(put) for c in value)
+
+
+def ip6_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of IPv6 addresses with three groups or more; shorter ones name no machine of their own."""
+    for m in IP6.finditer(text):
+        try:
+            IPv6Address(m[0])
+        except AddressValueError:
+            continue
+        if len([g for g in m[0].split(":") if g]) > 2:
+            yield m.span()
+
+
+def _ip6(value: str, key: str) -> str:
+    """The first group, which tells the kind of address, stays; a keyed Feistel network exchanges the rest, so that
+    all spellings of an address agree."""
+    whole, half = int(IPv6Address(value)), (1 << 56) - 1
+    a, b = whole >> 56 & half, whole & half
+    for step in range(8):
+        a, b = b, a ^ _draw(repr((key, step, b)), half + 1)
+    new = str(IPv6Address(whole >> 112 << 112 | a << 56 | b))
+    return new.upper() if value.isupper() else new
+
+
 def _ip(value: str, key: str) -> str:
     """Four-byte address; each half is shifted by a keyed amount that depends on the other, as in permute()."""
     parts = [int(p) for p in value.split(".")]
@@ -198,7 +273,9 @@ def entities(text: str | None, people: dict[str, str] | None = None) -> list[tup
     if "@" in text:
         found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
     found += [(*m.span(), "ip") for m in IP.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
-    found += [(*m.span(), "number") for m in NUMBER.finditer(text)]
+    found += [(*span, "ip6") for span in ip6_addresses(text)]
+    found += [(*span, "iban") for span in ibans(text)]
+    found += [(*span, "number") for span in numbers(text)]
     if people:
         found += [(*m.span(2), "name") for m in NAME.finditer(text)]
         run: list[int] = []  # start and end of neighbouring words of names
@@ -221,12 +298,13 @@ def entities(text: str | None, people: dict[str, str] | None = None) -> list[tup
     return out
 
 
-REPLACE = {"email": _email, "number": _number, "ip": _ip}
+REPLACE = {"email": _email, "number": _number, "ip": _ip, "ip6": _ip6, "iban": _iban}
 
 
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text, n_entities) for every row of ``docs``, with surrogates under ``key`` in place of personal
-    data. Texts without any, null and empty ones among them, stay as they are. Other columns are not read."""
+    data. Texts without any, null and empty ones among them, stay as they are. A repeated row is repeated in the result,
+    and an empty table gives an empty one. Other columns are not read."""
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def rewrite(ids, texts):
