@@ -20,7 +20,7 @@ from cohortspark.llm.components import components
 from cohortspark.llm.exact import with_location
 from cohortspark.session import checkpoint
 
-SHARD_ROWS = 8192       # fingerprints at home in a shard, about
+SHARD_ROWS = 131_072    # fingerprints at home in a shard, about; the more, the fewer shards a fingerprint visits
 LEAF_ROWS = 192         # fingerprints compared directly at the foot of a shard's own tree
 SAMPLE_ROWS = 65_536    # fingerprints that choose the upper tree's points and radii, at most
 SAMPLE_PER_SHARD = 16
