@@ -5,6 +5,8 @@ sqrt(2 - 2c) apart, so "cosine at least c" is a range query in a metric space. P
 label's vectors into cells by the nearest pivot. A vector also goes, as a guest, to every other cell
 whose vectors the triangle inequality allows within range, and each cell then finds the links of its own
 vectors without the rest. A cell that receives many vectors is compared in blocks, one pair of blocks at a time.
+Where vectors form no clusters, as many of high dimension do, each would visit most cells. A sample shows that, and
+such a label stays one cell, which sends each vector to fewer tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from cohortspark.session import checkpoint
 CELL_ROWS = 4096       # vectors at home in a cell, about
 MAX_PIVOTS = 4096      # pivots of all labels together, at most: they travel to every task
 BLOCK_ROWS = 16384     # vectors on each side of one comparison, about
+# Vectors that visit more of the cells than this are sent to fewer tasks by comparing all pairs of blocks: a block
+# holds four times as many as a cell, and each vector is sent to it twice.
+WORTHWHILE_SHARE = 2 * CELL_ROWS / BLOCK_ROWS
 SPREAD_ROWS = 1024     # vectors dealt out to cells at a time
 SLACK = 1e-9           # keeps rounding in a distance from hiding a neighbour
 
@@ -49,6 +54,12 @@ def cells_in_reach(v: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.
     return home, near
 
 
+def visited_share(pivots: np.ndarray, reach: float) -> float:
+    """Share of the cells that a vector visits, as half of the pivots, which are vectors too, visit cells around the others."""
+    return float(np.mean([cells_in_reach(pivots[at:at + 512:2], pivots[1::2], reach)[1].mean() for at in range(0, len(pivots), 512)])) \
+        if len(pivots) > 1 else 1.0
+
+
 def cell_links(v: np.ndarray, copies: np.ndarray, home: np.ndarray, other: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """For each vector at home, the number of vectors among the others linked to it, copies counted and itself
     left out; and for every vector the first one that these links lead to. A vector can be both."""
@@ -85,8 +96,8 @@ def near_embeddings(rows: DataFrame, cosine: float = 0.98, vec_id: str = "vec_id
     distinct = checkpoint(base.filter("usable").groupBy("block", "v")
                           .agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
                           .withColumn("node", F.monotonically_increasing_id()))
-    pivots = _pivots(distinct)
     reach = float(np.sqrt(2 - 2 * cosine))
+    pivots = {block: own for block, own in _pivots(distinct).items() if visited_share(own, reach) <= WORTHWHILE_SHARE}
 
     def reached(batches):
         """Parts of each batch with one block: its vectors' home cells, and all pairs of a vector and a cell in reach."""

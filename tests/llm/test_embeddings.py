@@ -48,6 +48,13 @@ def test_a_large_near_group_is_compared_in_bounded_blocks(spark, monkeypatch):
     assert {tuple(r) for r in embeddings.near_embeddings(rows).collect()} == {(i, 399, 0, i == 0) for i in range(400)}
 
 
+def test_cells_are_used_only_where_vectors_cluster():
+    rng, reach = np.random.default_rng(4), np.sqrt(2 - 2 * 0.98)
+    scattered = embeddings.unit_rows(rng.normal(size=(256, 768)))
+    clustered = embeddings.unit_rows(rng.normal(size=(16, 768))[rng.integers(0, 16, 256)] + rng.normal(size=(256, 768)) * .01)
+    assert embeddings.visited_share(scattered, reach) > embeddings.WORTHWHILE_SHARE > embeddings.visited_share(clustered, reach)
+
+
 def test_empty_table(spark):
     assert embeddings.near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
