@@ -147,12 +147,18 @@ def count_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 
 def phrase_counts(windows: DataFrame, min_count: int) -> DataFrame:
-    """(lang, words, n) for every phrase that occurs ``min_count`` times; no words at all stand for all words of the language."""
-    summed = windows.rollup("lang", *LEADS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
-    last = F.coalesce(*[F.when(F.col("left_out") == 2 ** k - 1, F.col(c)) for k, c in enumerate(LEADS[::-1])])
-    whole = F.col("left_out") == 2 ** len(LEADS) - 1
-    return summed.filter(whole | (last.isNotNull() & (F.col("n") >= min_count))) \
-        .select("lang", F.array_compact(F.array(*LEADS)).alias("words"), "n")
+    """(lang, words, n) for every phrase that occurs ``min_count`` times; no words at all stand for all words of the language.
+
+    The longest phrases are whole windows, which are counted already, so only their beginnings move once more."""
+    # One condition on the count as well: on words alone, Spark would filter before it counts, and count twice.
+    longest = windows.filter(F.when(F.col("n") >= min_count, F.col(LEADS[-1]).isNotNull())).select("lang", F.array(*LEADS).alias("words"), "n")
+    begins = LEADS[:-1]
+    summed = windows.rollup("lang", *begins).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    last = F.coalesce(*[F.when(F.col("left_out") == 2 ** k - 1, F.col(c)) for k, c in enumerate(begins[::-1])])
+    whole = F.col("left_out") == 2 ** len(begins) - 1
+    shorter = summed.filter(whole | (last.isNotNull() & (F.col("n") >= min_count))) \
+        .select("lang", F.array_compact(F.array(*begins)).alias("words"), "n")
+    return longest.unionByName(shorter)
 
 
 def collocations(docs: DataFrame, top: int = 2000, min_count: int = 30, contained_percent: int = 80,
