@@ -102,9 +102,15 @@ def score(docs: DataFrame, weights: np.ndarray, doc_id: str = "doc_id", text: st
 
 
 def drop_toxic(docs: DataFrame, weights: np.ndarray, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score under ``threshold``, with all their columns."""
+    """The rows of ``docs`` that score under ``threshold``, with all their columns. Rows whose words don't raise the score above
+    that of an empty text stay too, so that empty texts stay, and all texts when the model has learned nothing."""
     scorer = Scorer(docs.sparkSession, weights)
-    return keep_rows(docs, text, lambda texts: (scorer(texts) < threshold).tolist())
+
+    def stay(texts: list[str | None]) -> list[bool]:
+        scores = scorer([None, *texts])
+        return ((scores < threshold) | (scores <= scores[0]))[1:].tolist()
+
+    return keep_rows(docs, text, stay)
 
 
 def learned(spark: SparkSession, data_dir: str) -> np.ndarray:
