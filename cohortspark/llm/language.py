@@ -24,25 +24,61 @@ UNKNOWN = 1e-9        # probability of a character that no piece holds, the same
 KEPT_WORDS = 500_000  # then the memory starts afresh
 UNDETERMINED = "und"
 
-# Fractions, raised numbers and the like count as parts of words in patterns, but aren't letters.
-_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_letters = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_ascii_letters = re.compile("[a-z]+")
+_letters = re.compile(r"[^\W\d_]+")
 START = "▁"      # the vocabulary's sign for the start of a word
+CODE_BITS = 21   # of a character
 
 
 def _words(text: str | None) -> list[str]:
-    return _letters.findall((text or "").lower())
+    text = (text or "").lower()
+    if text.isascii():
+        return _ascii_letters.findall(text)
+    words = _letters.findall(text)
+    if "".join(words).isalpha() or not words:
+        return words
+    # Fractions, raised numbers and the like count as parts of words in patterns, but aren't letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 class LanguageModel:
     def __init__(self, langs: list[str], pieces: dict[str, np.ndarray]):
         self.langs = langs
-        self.row = {p: i + 1 for i, p in enumerate(pieces)}  # row 0: no such piece
+        row = {p: i + 1 for i, p in enumerate(pieces)}  # row 0: no such piece
         self.table = np.vstack([np.zeros(len(langs)), *pieces.values()])
         self.longest = max(map(len, pieces), default=1)
+        # A tree of the pieces' beginnings: each node leads on by a character, and has the row of the piece that ends there.
+        nodes: dict[str, int] = {"": 0}
+        edges = []
+        for piece in pieces:
+            for size in range(1, len(piece) + 1):
+                if piece[:size] not in nodes:
+                    nodes[piece[:size]] = len(nodes)
+                    edges.append((nodes[piece[:size - 1]] << CODE_BITS | ord(piece[size - 1]), nodes[piece[:size]]))
+        self.edges, self.ends = np.array(sorted(edges), np.int64).reshape(-1, 2).T.copy()
+        self.rows = np.fromiter((row.get(beginning, 0) for beginning in nodes), np.int32, len(nodes))
         self.known: dict[str, int] = {}
         self.likelihoods = np.zeros((0, len(langs)))
 
+    def piece_rows(self, texts: list[str]) -> list[np.ndarray]:
+        """For pieces of 1, 2, … characters: the row of the piece that begins at each place of each text, 0 where there is
+        none. The texts are equally long."""
+        codes = np.array(texts).view(np.uint32).reshape(len(texts), -1).astype(np.int64)
+        length = codes.shape[1]
+        at, codes, found = np.arange(codes.size), codes.ravel(), []
+        node = np.zeros(len(at), np.int64)
+        for size in range(1, min(length, self.longest) + 1):
+            fits = at % length <= length - size
+            at, node = at[fits], node[fits]
+            step = node << CODE_BITS | codes[at + size - 1]
+            edge = np.minimum(np.searchsorted(self.edges, step), len(self.edges) - 1)
+            known = self.edges[edge] == step
+            at, node = at[known], self.ends[edge[known]]
+            rows = np.zeros(codes.size, np.int32)
+            rows[at] = self.rows[node]
+            found.append(rows.reshape(len(texts), length))
+        return found
+
     def word_likelihoods(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word in each language, summed over all its segmentations."""
         out = np.empty((len(words), len(self.langs)))
@@ -50,17 +86,19 @@ class LanguageModel:
         for i, w in enumerate(words):
             by_length.setdefault(len(w) + 1, []).append(i)
         for length, at in by_length.items():
-            texts = [START + words[i] for i in at]
+            pieces = self.piece_rows([START + words[i] for i in at])
             ahead = [np.ones((len(at), len(self.langs)))]  # likelihood of each beginning, as far back as a piece reaches
             scale = np.zeros(len(at))
             for end in range(1, length + 1):
-                total = np.zeros((len(at), len(self.langs)))
-                for size in range(1, min(end, self.longest) + 1):
-                    rows = [self.row.get(t[end - size:end], 0) for t in texts]
-                    p = self.table[rows]
-                    if size == 1:
-                        p[np.equal(rows, 0)] = UNKNOWN
-                    total += ahead[-size] * p
+                rows = pieces[0][:, end - 1]
+                p = self.table[rows]
+                p[rows == 0] = UNKNOWN
+                total = ahead[-1] * p
+                for size in range(2, min(end, self.longest) + 1):
+                    rows = pieces[size - 1][:, end - size]
+                    some = np.flatnonzero(rows)
+                    if len(some):
+                        total[some] += ahead[-size][some] * self.table[rows[some]]
                 ahead = [*ahead[-self.longest + 1:], total] if self.longest > 1 else [total]
                 if end % 16 == 0:  # long runs of letters would underflow
                     most = total.max(axis=1)
