@@ -4,9 +4,10 @@ Only the longest windows are counted: from every word, the word itself and the t
 nulls at the end of a piece of text. Spark's ROLLUP then sums windows into the counts of all shorter
 phrases, as each phrase begins a window wherever it occurs.
 
-Most windows of a corpus are rare, and no phrase of the result lies in them. A table of hashed counters of fixed
-size, filled in a pass before, tells which phrases are certainly rare, and windows end before those. Where
-the table can't tell, a window stays whole, so counts are exact whatever the corpus holds.
+Most windows of a corpus are rare, and no phrase of the result lies in them. A table of hashed counters, filled in a
+pass before, tells which phrases are certainly rare, and windows end before those. Where the table can't tell, a
+window stays whole, so counts are exact whatever the corpus holds. The table has many more counters than a task
+could hold: tasks send the numbers of those that they met, and each part of the table is summed by itself.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from cohortspark.session import checkpoint
 
 LEADS = ["word", "lead1", "lead2", "lead3"]
-COUNTERS = 1 << 25         # in all; a task holds 4 bytes for each
-BLOCK = 1 << 20            # counters in a row between tasks
+COUNTERS = 1 << 30         # in all; a task holds one bit for each. Enough for some 30 GB of text
+BLOCK = 1 << 24            # counters that are summed together
+COUNTED_AT_ONCE = 1 << 24  # phrases whose counters a task holds, about
 WINDOWS_AT_ONCE = 1_000_000  # words that a task holds, about
 ROWS_AT_ONCE = 100_000
 SLICE = 1 << 20            # bytes of a text that are split at once, about
@@ -83,54 +85,91 @@ def phrase_counters(words: list[bytes], lang: str, ids: np.ndarray, counters: in
             at, key = at[go_on], key[go_on]
 
 
-def frequent_counters(texts: DataFrame, min_count: int, counters: int = COUNTERS) -> np.ndarray:
-    """Which of ``counters`` counters, a power of two, have reached ``min_count``, as bits. Phrases of the others are certainly rarer."""
+def pack_counters(found: np.ndarray, min_count: int, size: int) -> Iterator[tuple[int, int, bytes]]:
+    """Counters that were met, in order and once for each time, in blocks of ``size``: block, how many, and the steps from one to the next. None
+    is kept more than ``min_count`` times."""
+    more = np.append(np.ones(min(min_count, len(found)), bool), found[min_count:] != found[:-min_count])
+    found = found[more]
+    blocks, starts = np.unique(found // size, return_index=True)
+    for block, part in zip(blocks.tolist(), np.split(found, starts[1:])):
+        steps = np.diff(part - np.uint32(block * size), prepend=np.uint32(0))
+        # Low bytes first, then all the higher ones, which are mostly zero.
+        yield block, len(part), pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_counters(n: int, steps: bytes) -> np.ndarray:
+    """Counters of one block, numbered from its start."""
+    planes = np.frombuffer(pa.decompress(steps, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.cumsum(planes.T.copy().view(np.uint32).ravel(), dtype=np.int64)
+
+
+def frequent_counters(texts: DataFrame, min_count: int, counters: int = COUNTERS) -> dict[int, bytes]:
+    """Which of ``counters`` counters, a power of two up to 2^32, have reached ``min_count``: compressed bits by block, without blocks
+    that have none. Phrases of the others are certainly rarer."""
     size = min(BLOCK, counters)
-    kind = np.uint8 if min_count < 256 else np.uint32
+    kind = np.uint8 if min_count < 128 else np.uint32
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(counters, np.uint32)
+        def send() -> Iterator[pa.RecordBatch]:
+            met = np.concatenate(found)
+            found.clear()
+            met.sort()
+            for block, n, steps in pack_counters(met, min_count, size):
+                yield pa.record_batch({"block": pa.array([block], pa.int32()), "n": pa.array([n], pa.int32()), "steps": pa.array([steps], pa.binary())})
+
+        found, held = [], 0
         for words, langs in numbered_words(batches):
             for lang, ids in langs.items():
                 for _, _, counter in phrase_counters(words, lang, ids, counters):
-                    np.add.at(counts, counter, np.uint32(1))
-        for block in range(counters // size):
-            part = np.minimum(counts[block * size:(block + 1) * size], min_count).astype(kind)
-            if part.any():
-                yield pa.record_batch({"block": pa.array([block], pa.int32()),
-                                       "counts": [pa.compress(part.tobytes(), "zstd", asbytes=True)]})
+                    found.append(counter.astype(np.uint32))
+                    held += len(counter)
+            if held >= COUNTED_AT_ONCE:
+                yield from send()
+                held = 0
+        if held:
+            yield from send()
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(pa.decompress(counts.as_py(), size * np.dtype(kind).itemsize, "zstd"), kind)
-                total[block] = np.minimum(total.get(block, 0) + part.astype(np.uint32), min_count)
+            for block, n, steps in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = total.setdefault(block, np.zeros(size, kind))
+                at = unpack_counters(n, steps)
+                np.add.at(counts, at, kind(1))
+                counts[at] = np.minimum(counts[at], min_count)
         for block, counts in total.items():
-            yield pa.record_batch({"block": pa.array([block], pa.int32()), "counts": [np.packbits(counts >= min_count).tobytes()]})
+            reached = counts >= min_count
+            if reached.any():
+                yield pa.record_batch({"block": pa.array([block], pa.int32()),
+                                       "bits": pa.array([pa.compress(np.packbits(reached).tobytes(), "zstd", asbytes=True)], pa.binary())})
+
+    blocks = texts.mapInArrow(count, "block int, n int, steps binary").repartition(counters // size, "block").mapInArrow(add, "block int, bits binary")
+    return {row.block: bytes(row.bits) for row in blocks.collect()}  # one bit a counter at most
+
 
-    schema = "block int, counts binary"
-    blocks = texts.mapInArrow(count, schema).repartition(counters // size, "block").mapInArrow(add, schema)
+def counter_bits(blocks: dict[int, bytes], counters: int) -> np.ndarray:
+    size = min(BLOCK, counters) // 8
     bits = np.zeros(counters // 8, np.uint8)
-    for row in blocks.collect():  # one bit a counter
-        bits[row.block * size // 8:(row.block + 1) * size // 8] = np.frombuffer(row.counts, np.uint8)
+    for block, packed in blocks.items():
+        bits[block * size:(block + 1) * size] = np.frombuffer(pa.decompress(packed, size, "zstd"), np.uint8)
     return bits
 
 
-def count_windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def count_windows(texts: DataFrame, frequent: dict[int, bytes], counters: int = COUNTERS) -> DataFrame:
     """(lang, word, lead1, lead2, lead3, n): how often each window occurs. Windows end before phrases that are certainly rare."""
     sent = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = counter_bits(sent.value, counters)
         for words, langs in numbered_words(batches):
             spelled = pa.array([None, *words[1:]], pa.binary()).cast(pa.string())
             for lang, ids in langs.items():
                 columns = np.zeros((len(LEADS), len(ids)), np.int32)
-                phrases = phrase_counters(words, lang, ids, 8 * len(sent.value))
+                phrases = phrase_counters(words, lang, ids, counters)
                 step = next(phrases, None)
                 while step:
                     lead, at, counter = step
-                    stays = (sent.value[counter >> np.uint64(3)] >> (7 - (counter & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+                    stays = (bits[counter >> np.uint64(3)] >> (7 - (counter & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
                     columns[lead, at[stays]] = ids[at[stays] + lead]
                     try:
                         step = phrases.send(stays)
@@ -175,7 +214,7 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 30, containe
     gives an empty result; other columns are not read.
     """
     texts = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = checkpoint(phrase_counts(count_windows(texts, frequent_counters(texts, min_count, counters)), min_count))
+    counts = checkpoint(phrase_counts(count_windows(texts, frequent_counters(texts, min_count, counters), counters), min_count))
     phrases = counts.filter("size(words) > 0").select("lang", F.concat_ws(" ", "words").alias("phrase"), "n")
     long = counts.filter("size(words) > 1").select("lang", "words", F.concat_ws(" ", "words").alias("phrase"), F.col("n").alias("a"))
 

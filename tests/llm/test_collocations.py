@@ -60,3 +60,23 @@ def test_long_texts_are_split_in_slices(monkeypatch):
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+@pytest.mark.parametrize("least", [1, 3, 40])
+def test_packed_counters_keep_as_many_as_count(least):
+    import numpy as np
+    found = np.sort(np.random.default_rng(5).integers(0, 1 << 10, 5000).astype(np.uint32) * 1000)
+    got = Counter()
+    for block, n, steps in collocations.pack_counters(found, least, 1 << 16):
+        got.update((collocations.unpack_counters(n, steps) + (block << 16)).tolist())
+    assert got == {k: min(n, least) for k, n in Counter(found.tolist()).items()}
+
+
+def test_few_rare_phrases_pass_the_counters(spark):
+    """However many phrases occur once: 4 million here, enough to fill a small table."""
+    import numpy as np
+    numbers = np.random.default_rng(6).integers(0, 1 << 40, (100, 10_000))
+    docs = spark.createDataFrame([("en", "so it goes " * 3 + " ".join(map(str, row))) for row in numbers.tolist()], "lang string, text string")
+    found = collocations.frequent_counters(docs, 4)
+    frequent = int(np.unpackbits(collocations.counter_bits(found, collocations.COUNTERS)).sum())
+    assert 12 <= frequent < 50
