@@ -19,15 +19,16 @@ from cohortspark.operators import cohort as C
 from cohortspark.operators import ranks as R
 from cohortspark.operators import survival as V
 from cohortspark.plans.als import STUDY_END, comorbidity_block
+from cohortspark.session import checkpoint
 from cohortspark.sources.cdm import Cdm
 
 COX_TERMS = ["treat", "age_at_dx", "male", "cci_score"]
 YEARS = (365, 730, 1095, 1460, 1825)
 
 
-def survival_data(cdm: Cdm) -> DataFrame:
+def survival_data(cdm: Cdm, cohort: DataFrame | None = None) -> DataFrame:
     """patid, time, status, grp for cohort patients with positive follow-up."""
-    cohort = C.als_cohort(cdm.diagnosis)
+    cohort = C.als_cohort(cdm.diagnosis) if cohort is None else cohort
     out = C.time_to_event(cohort, cdm.death, cdm.encounter, STUDY_END)
     expo = C.drug_exposure(cohort, cdm.prescribing)
     j = out.join(expo, "patid").filter(F.col("days") > 0)
@@ -36,11 +37,13 @@ def survival_data(cdm: Cdm) -> DataFrame:
 
 
 def cox_data(cdm: Cdm) -> DataFrame:
-    """Survival data with treat, age at index, male and comorbidity score (complete rows, sex F/M)."""
-    cohort = C.als_cohort(cdm.diagnosis)
-    s = survival_data(cdm)
-    demo = C.attach_demographics(cohort, cdm.demographic).select("patid", "sex", "age_at_dx")
-    cci = comorbidity_block(cohort, cdm.diagnosis, cdm.cci_ref).select("patid", "cci_score")
+    """Survival data with treat, age at index, male and comorbidity score (complete rows, sex F/M).
+
+    The parts are written one by one. Otherwise a task would sort and add up for all of them at once, and need memory for each."""
+    cohort = checkpoint(C.als_cohort(cdm.diagnosis))
+    s = checkpoint(survival_data(cdm, cohort))
+    demo = checkpoint(C.attach_demographics(cohort, cdm.demographic).select("patid", "sex", "age_at_dx"))
+    cci = checkpoint(comorbidity_block(cohort, cdm.diagnosis, cdm.cci_ref).select("patid", "cci_score"))
     j = s.join(demo, "patid").join(cci, "patid").filter(F.col("sex").isin("F", "M") & F.col("age_at_dx").isNotNull())
     return j.select("patid", "time", "status", F.col("grp").alias("treat"), F.col("age_at_dx").cast("double"),
                     F.when(F.col("sex") == "M", 1).otherwise(0).alias("male"), F.col("cci_score").cast("double"))

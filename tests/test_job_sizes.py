@@ -1,7 +1,8 @@
 """What large jobs read, and how they are cut into parts, so that neither tasks nor the driver are overburdened."""
 
 from cohortspark.operators import glm
-from cohortspark.plans import models
+from cohortspark.plans import models, survival
+from cohortspark.sources.cdm import Cdm
 
 
 def test_stepwise_passes_read_written_rows(spark, sf001, monkeypatch):
@@ -13,3 +14,8 @@ def test_stepwise_passes_read_written_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(glm, "fit_glms", watched)
     models.stepwise_aic(spark, sf001)
     assert read and all("/stage-" in f for f in read)
+
+
+def test_cox_rows_are_joined_from_written_parts(spark, sf001):
+    plan = survival.cox_data(Cdm(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Aggregate" not in plan
