@@ -178,6 +178,22 @@ def test_copies_differ_by_what_the_regression_leaves_open(spark):
     assert 0.05 < means.std() < 0.12
 
 
+def test_donors_are_the_nearest_across_ranges(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(k), int(i), float(rng.integers(0, 60) / 4 + 20 * (k % 9 == 0)), float(k) if rng.random() < (0.03 if i == 2 else 0.6) else None)
+            for i in (1, 2) for k in rng.permutation(400)]
+    df = spark.createDataFrame(rows, "id long, imp int, pred double, value double")
+    got = {(r.imp, r.id): r.new for parts in (1, 9) for r in impute._match_donors(df, "id", 3, 1, 5, parts).collect()}
+    one = {(r.imp, r.id): r.new for r in impute._match_donors(df, "id", 3, 1, 5, 1).collect()}
+    assert got == one and set(got) == {(i, k) for k, i, _, v in rows if v is None}
+    for k, i, p, v in rows:
+        if v is None:
+            known = sorted((q, d, w) for d, j, q, w in rows if j == i and w is not None)
+            below = sum((q, d) < (p, k) for q, d, _ in known)
+            near = sorted(known[max(below - 3, 0):below + 3], key=lambda x: (abs(x[0] - p), x[1]))[:3]
+            assert got[i, k] in [w for _, _, w in near]
+
+
 def test_pooled_model_job(spark, odd):
     got = imputation.pooled_model_estimates(spark, odd).toPandas()
     assert len(got) == 4 * 6

@@ -1,6 +1,6 @@
 """What large jobs read, and how they are cut into parts, so that neither tasks nor the driver are overburdened."""
 
-from cohortspark.operators import glm
+from cohortspark.operators import glm, impute
 from cohortspark.plans import models, survival
 from cohortspark.sources.cdm import Cdm
 
@@ -19,3 +19,16 @@ def test_stepwise_passes_read_written_rows(spark, sf001, monkeypatch):
 def test_cox_rows_are_joined_from_written_parts(spark, sf001):
     plan = survival.cox_data(Cdm(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Join" in plan and "Aggregate" not in plan
+
+
+def test_imputation_writes_complete_rows_once(spark, monkeypatch):
+    written, write = [], impute.checkpoint
+
+    def counted(df):
+        out = write(df)
+        written.append(out.count())
+        return out
+    monkeypatch.setattr(impute, "checkpoint", counted)
+    df = spark.range(3000).selectExpr("id", "double(id % 7) a", "if(id % 50 = 0, null, double(id % 13)) x", "if(id % 60 = 0, null, double(id % 11)) y")
+    assert impute.pmm(df, "id", ["x", "y"], ["a"], m=4, maxit=2).count() == 4 * 3000
+    assert sum(written) < 2 * 3000
