@@ -48,9 +48,10 @@ def _tree(train: DataFrame):
 
 
 def _forest(train: DataFrame, n: int):
+    # Each row's node in every tree is kept from level to level, so that no level walks all trees from the root again.
     return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=n, featureSubsetStrategy="3",
                                   bootstrap=True, impurity="gini", maxDepth=12, minInstancesPerNode=1,
-                                  seed=SEED, leafCol="leaves").fit(train)
+                                  seed=SEED, leafCol="leaves", cacheNodeIds=True).fit(train)
 
 
 def tree_votes(model: RandomForestClassificationModel, rows: DataFrame, out: str = "p_died") -> DataFrame:

@@ -54,6 +54,10 @@ def test_votes_are_those_of_the_single_trees(spark, odd):
         assert r.p_died == pytest.approx(sum(t.predict(r.features) for t in model.trees) / 7)
 
 
+def test_forests_remember_nodes_between_levels(spark, odd):
+    assert ml._forest(ml.feature_rows(Cdm(spark, odd)), 2).getCacheNodeIds()
+
+
 def test_comparison_of_models(spark, odd):
     got = ml.model_comparison(spark, odd).toPandas().pivot(index="model", columns="split", values=["auc", "gap", "n"])
     assert set(got.index) == {"logistic", "tree", "forest"} and got.auc.stack().between(0, 1).all()
