@@ -7,6 +7,8 @@ candidates are binned, so trees are close to, not equal to, exhaustive-search tr
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
@@ -135,17 +137,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _forest(train, 200)
     gini = model.featureImportances.toArray()
     total = float(gini.sum()) or 1.0
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-
-    def accuracy(df: DataFrame) -> float:
-        pred = model.transform(assembler.transform(df))
-        return pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-
-    base = accuracy(test)
-    out = []
-    for i, f in enumerate(FEATURES):
-        drop = base - accuracy(permuted(test, f, SEED + i))
-        out.append((f, float(gini[i] / total), float(drop)))
+    # Every task loads the whole forest, so all versions of the rows go through it in one pass, in as many tasks as there are cores.
+    versions = [test, *[permuted(test, f, SEED + i) for i, f in enumerate(FEATURES)]]
+    rows = reduce(DataFrame.unionByName, [v.withColumn("version", F.lit(i)) for i, v in enumerate(versions)]) \
+        .repartition(spark.sparkContext.defaultParallelism)
+    pred = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
+    right = dict(pred.groupBy("version").agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect())
+    out = [(f, float(gini[i] / total), float(right[0] - right[i + 1])) for i, f in enumerate(FEATURES)]
     return spark.createDataFrame(out, "feature string, gini double, permutation double")
 
 

@@ -1,6 +1,7 @@
 """Properties of the tree models and the seeded permutation."""
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from cohortspark.plans import ml
 from cohortspark.plans.patients import split_hash
@@ -23,6 +24,13 @@ def test_forest_rerun_is_identical(spark, sf001):
     assert {r[1] for r in a} == {10, 50, 200}
 
 
+def test_importance_takes_one_pass_through_the_forest(spark, sf001, monkeypatch):
+    passes, transform = [], RandomForestClassificationModel.transform
+    monkeypatch.setattr(RandomForestClassificationModel, "transform", lambda *args: passes.append(1) or transform(*args))
+    ml.feature_importance(spark, sf001)
+    assert len(passes) == 1
+
+
 def test_importance_sums_to_one(spark, sf001):
     rows = ml.feature_importance(spark, sf001).collect()
     assert sum(r["gini"] for r in rows) == pytest.approx(1.0)
