@@ -1,7 +1,7 @@
 """What large jobs read, and how they are cut into parts, so that neither tasks nor the driver are overburdened."""
 
 from cohortspark.operators import glm, impute
-from cohortspark.plans import models, survival
+from cohortspark.plans import imputation, models, survival
 from cohortspark.sources.cdm import Cdm
 
 
@@ -21,6 +21,12 @@ def test_cox_rows_are_joined_from_written_parts(spark, sf001):
     assert "Join" in plan and "Aggregate" not in plan
 
 
+def test_imputed_distributions_share_one_patient_table(spark, sf001, monkeypatch):
+    """All that is left to read when the job returns has been written by it."""
+    monkeypatch.setattr(imputation, "MAXIT", 1)
+    assert all("/stage-" in f for f in imputation.pool_imputations(spark, sf001).inputFiles())
+
+
 def test_imputation_writes_complete_rows_once(spark, monkeypatch):
     written, write = [], impute.checkpoint
 
