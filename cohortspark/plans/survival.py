@@ -27,9 +27,11 @@ YEARS = (365, 730, 1095, 1460, 1825)
 
 
 def survival_data(cdm: Cdm, cohort: DataFrame | None = None) -> DataFrame:
-    """patid, time, status, grp for cohort patients with positive follow-up."""
-    cohort = C.als_cohort(cdm.diagnosis) if cohort is None else cohort
-    out = C.time_to_event(cohort, cdm.death, cdm.encounter, STUDY_END)
+    """patid, time, status, grp for cohort patients with positive follow-up. ``cohort`` is best written already, as it is read several times.
+
+    Visits and deaths of other patients are left out before they are summed up, so that a task keeps cohort patients only."""
+    cohort = checkpoint(C.als_cohort(cdm.diagnosis)) if cohort is None else cohort
+    out = C.time_to_event(cohort, C.restrict_to(cdm.death, cohort), C.restrict_to(cdm.encounter, cohort), STUDY_END)
     expo = C.drug_exposure(cohort, cdm.prescribing)
     j = out.join(expo, "patid").filter(F.col("days") > 0)
     return j.select("patid", F.col("days").cast("int").alias("time"), F.col("outcome_status").cast("int").alias("status"),

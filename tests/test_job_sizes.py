@@ -1,5 +1,6 @@
 """What large jobs read, and how they are cut into parts, so that neither tasks nor the driver are overburdened."""
 
+from cohortspark.operators import cohort as C
 from cohortspark.operators import glm, impute
 from cohortspark.plans import imputation, models, survival
 from cohortspark.sources.cdm import Cdm
@@ -21,6 +22,15 @@ def test_cox_rows_are_joined_from_written_parts(spark, sf001):
     assert "Join" in plan and "Aggregate" not in plan
 
 
+def test_survival_sums_up_cohort_patients_only(spark, sf001, monkeypatch):
+    summed, resolve, last = [], C.resolve_death_dates, C.last_visit_on_or_before
+    monkeypatch.setattr(C, "resolve_death_dates", lambda death: summed.append(death) or resolve(death))
+    monkeypatch.setattr(C, "last_visit_on_or_before", lambda visits, end: summed.append(visits) or last(visits, end))
+    cohort = C.als_cohort(Cdm(spark, sf001).diagnosis)
+    survival.survival_data(Cdm(spark, sf001))
+    assert len(summed) == 2 and all(df.count() and df.join(cohort, "patid", "left_anti").count() == 0 for df in summed)
+
+
 def test_imputed_distributions_share_one_patient_table(spark, sf001, monkeypatch):
     """All that is left to read when the job returns has been written by it."""
     monkeypatch.setattr(imputation, "MAXIT", 1)
