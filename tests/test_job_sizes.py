@@ -37,6 +37,19 @@ def test_imputed_distributions_share_one_patient_table(spark, sf001, monkeypatch
     assert all("/stage-" in f for f in imputation.pool_imputations(spark, sf001).inputFiles())
 
 
+def test_models_of_completed_copies_read_written_rows(spark, sf001, monkeypatch):
+    read, fit = [], glm.fit_glms
+
+    def watched(df, y, specs, family="gaussian", **kwargs):
+        if family == "binomial":
+            read.extend(df.inputFiles())
+        return fit(df, y, specs, family, **kwargs)
+    monkeypatch.setattr(glm, "fit_glms", watched)
+    monkeypatch.setattr(imputation, "MAXIT", 1)
+    imputation.pooled_model_estimates(spark, sf001)
+    assert read and all("/stage-" in f for f in read)
+
+
 def test_imputation_writes_complete_rows_once(spark, monkeypatch):
     written, write = [], impute.checkpoint
 
